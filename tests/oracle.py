@@ -38,7 +38,7 @@ def normalize(value):
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, normalize(v)) for k, v in value.items()))
+        return tuple(normalize(v) for v in value.values())
     return value
 
 
