@@ -72,3 +72,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A fresh folder for one run of ``job`` under the shared work folder."""
     return f"{checkpoint_root(spark)}/samovar/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors (as ``--py-files`` does).
+
+    pandas UDFs defined in the package are unpickled on the executors, which
+    must be able to import it.  The package is zipped once per process into
+    a scratch file and added to the context.
+    """
+    global _SHIPPED
+    if _SHIPPED == id(spark.sparkContext):
+        return
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="samovar-pkg-"), "samovar.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED = id(spark.sparkContext)
+
+
+_SHIPPED: int | None = None
