@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from samovar.session import ship_package
+
 PAGE_SIZE = 1000
 
 # Feed field → column of the venue table, in table order.
@@ -84,6 +86,7 @@ def catalog_datasets(catalog: DataFrame, category: str) -> DataFrame:
 
 
 def _spread(df: DataFrame, max_parallel: int) -> DataFrame:
+    ship_package(df.sparkSession)
     return df.repartition(max(1, min(max_parallel, df.sparkSession.sparkContext.defaultParallelism)))
 
 
