@@ -10,6 +10,7 @@ published and a rerun writes the same snapshot again.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -80,6 +81,46 @@ def assign_ids(df: DataFrame, start: Column | int, id_col: str = "id") -> DataFr
     return out.drop("_pid", "_mid", "_pos", "_offset")
 
 
+@dataclass(frozen=True)
+class ForeignKey:
+    """``child.column`` references ``parent.id``; on delete: cascade or no_action."""
+
+    child: str
+    column: str
+    parent: str
+    on_delete: str = "no_action"
+
+
+class DeleteRefused(RuntimeError):
+    """A delete would leave rows referencing deleted parents through a no-action key."""
+
+
+def cascade_delete(tables: dict[str, DataFrame], table: str, doomed: DataFrame, keys: Sequence[ForeignKey]) -> dict[str, DataFrame]:
+    """Delete rows ``doomed`` (one ``id`` column) from ``table`` and follow the keys.
+
+    Children on a cascade key are deleted in turn; a child on a no-action
+    key that still references a deleted row refuses the whole delete (the
+    emptiness check stops at the first blocking row).  Returns every
+    changed table as its survivors; unchanged tables are not returned.
+    """
+    pending = [(table, doomed.select("id"))]
+    out: dict[str, DataFrame] = {}
+    while pending:
+        name, ids = pending.pop()
+        current = out.get(name, tables[name])
+        out[name] = current.join(ids.select(F.col("id").alias("_dk")), F.col("id") == F.col("_dk"), "left_anti")
+        for key in keys:
+            if key.parent != name:
+                continue
+            child = out.get(key.child, tables[key.child])
+            hit = child.join(ids.select(F.col("id").alias("_pk")), F.col(key.column) == F.col("_pk"), "left_semi")
+            if key.on_delete == "cascade":
+                pending.append((key.child, hit.select("id")))
+            elif not hit.isEmpty():
+                raise DeleteRefused(f"{key.child}.{key.column} still references deleted {name} rows")
+    return out
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet; the folder appears only at job commit."""
     writer = df.write.mode(mode)

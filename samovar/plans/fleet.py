@@ -430,6 +430,18 @@ def record_rule(spark: SparkSession, rules_dir: str, order: DataFrame, name: str
 # --------------------------------------------------------------------------
 # Changes
 
+# Declared foreign keys and what a parent delete does to their children.
+# The assignment → car link is not declared, so deleting a car neither
+# cascades to nor is refused by its assignments.
+FLEET_KEYS = (
+    changes.ForeignKey("taxi_car", "brand_class", "taxi_car_type", "cascade"),
+    changes.ForeignKey("taxi_assignment", "driver_id", "taxi_driver"),
+    changes.ForeignKey("taxi_order", "driver_car_id", "taxi_assignment"),
+    changes.ForeignKey("taxi_order", "tariff_id", "taxi_tariff"),
+    changes.ForeignKey("taxi_payment", "order_id", "taxi_order"),
+    changes.ForeignKey("taxi_car_type", "class_id", "taxi_car_class"),
+)
+
 
 def _used_assignments(order: DataFrame) -> DataFrame:
     return order.where(F.col("driver_car_id").isNotNull()).select(F.col("driver_car_id").alias("_aid")).distinct()
@@ -459,9 +471,8 @@ def prune_unused_types(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     )
     types = t["taxi_car_type"]
     deleted_ids = types.join(used_types, F.col("id") == F.col("_type"), "left_anti").select("id")
-    kept_types = types.join(used_types, F.col("id") == F.col("_type"), "left_semi")
-    cars, _ = changes.delete_returning(t["taxi_car"], deleted_ids, "brand_class", "id")
-    return {"deleted": deleted_ids, "taxi_car_type": kept_types, "taxi_car": cars}
+    changed = changes.cascade_delete(t, "taxi_car_type", deleted_ids, FLEET_KEYS)
+    return {"deleted": deleted_ids, "taxi_car_type": changed["taxi_car_type"], "taxi_car": changed["taxi_car"]}
 
 
 def prune_unused_cars(t: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from samovar.functions.geo import make_point, parse_coordinate, utm_projection
+from samovar.functions.geo import make_point, parse_coordinate, reproject_multipolygon, utm_projection
 from samovar.functions.text import BRAND_RULES, canonicalize, clean_district
 from samovar.operators import changes, stats
 from samovar.operators.joins import bounded_broadcast
@@ -321,6 +321,20 @@ def map_layers(points: DataFrame) -> DataFrame:
     return framed.groupBy("layer", "area").agg(*measures)
 
 
+def district_layer(districts: DataFrame, district_map: DataFrame, zone: int = MAP_UTM_ZONE) -> DataFrame:
+    """District polygons in UTM metres with their area, for the map layers.
+
+    ``districts`` is a ``geojson_scan`` result (name, geometry_type,
+    geometry).  Names are cleaned like venue districts and looked up in the
+    district map; polygons of unmapped districts keep a null area.
+    """
+    lookup = bounded_broadcast(district_map.select(F.col("district").alias("_district"), "area"))
+    named = districts.select(clean_district(F.col("name")).alias("district"), "geometry")
+    return named.join(lookup, F.col("district") == F.col("_district"), "left").select(
+        "district", "area", reproject_multipolygon(F.col("geometry"), zone).alias("geometry")
+    )
+
+
 # --------------------------------------------------------------------------
 # Snapshots and files
 

@@ -78,3 +78,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, base_dir: str, names=FLEET_TABLES) -> dict[str, DataFrame]:
     """Read several tables of one folder into a name → DataFrame mapping."""
     return {name: read_table(spark, base_dir, name) for name in names}
+
+
+def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str | None = None) -> None:
+    """Create a Parquet table in the catalog if it does not exist yet."""
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)

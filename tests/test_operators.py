@@ -144,3 +144,48 @@ def test_priced_cost_rounds_half_up(spark):
     tariff = spark.createDataFrame([(1, Decimal("150.01"))], "id long, price decimal(9,2)")
     row = fleet.priced_payments(pay, order, tariff).collect()[0]
     assert row.cost == Decimal("75.01") and row.reason is None
+
+
+def test_cascade_delete_follows_cascade_and_refuses_no_action(spark):
+    from samovar.operators.changes import DeleteRefused, ForeignKey, cascade_delete
+
+    t = {
+        "type": spark.createDataFrame([(1,), (2,)], "id long"),
+        "car": spark.createDataFrame([(10, 1), (11, 2), (12, None)], "id long, type_id long"),
+        "trip": spark.createDataFrame([(100, 11)], "id long, car_id long"),
+    }
+    keys = [ForeignKey("car", "type_id", "type", "cascade"), ForeignKey("trip", "car_id", "car")]
+    out = cascade_delete(t, "type", spark.createDataFrame([(1,)], "id long"), keys)
+    assert sorted(r.id for r in out["car"].collect()) == [11, 12]
+    with pytest.raises(DeleteRefused):
+        cascade_delete(t, "type", spark.createDataFrame([(2,)], "id long"), keys)
+
+
+def test_geojson_scan_and_reprojection(spark, scratch_dir):
+    import json
+    import os
+
+    from samovar.functions.geo import reproject_multipolygon
+    from samovar.sources.geojson import geojson_scan
+
+    # Made-up districts for the test: one Polygon, one MultiPolygon.
+    ring = [[39.0, 0.0], [39.0, 0.001], [39.001, 0.0], [39.0, 0.0]]
+    doc = {"type": "FeatureCollection", "features": [
+        {"type": "Feature", "properties": {"district": "A"}, "geometry": {"type": "Polygon", "coordinates": [ring]}},
+        {"type": "Feature", "properties": {"district": "B"}, "geometry": {"type": "MultiPolygon", "coordinates": [[ring], [ring]]}},
+    ]}
+    path = os.path.join(scratch_dir, "d.geojson")
+    with open(path, "w") as fh:
+        json.dump(doc, fh)
+    rows = {r.name: r for r in geojson_scan(spark, path).collect()}
+    assert len(rows["A"].geometry) == 1 and len(rows["B"].geometry) == 2
+    projected = geojson_scan(spark, path).select("name", reproject_multipolygon(F.col("geometry"), 37).alias("g"))
+    first = {r.name: r.g[0][0][0] for r in projected.collect()}
+    assert abs(first["A"][0] - 500000.0) < 0.01 and abs(first["A"][1]) < 0.01
+
+
+def test_split_pick(spark):
+    from samovar.functions.text import split_pick
+
+    df = spark.createDataFrame([(b" 11  12\t13 ",), (b"",)], "b binary")
+    assert [r[0] for r in df.select(split_pick(F.col("b"), 1)).collect()] == ["12", None]
