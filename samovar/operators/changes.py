@@ -10,6 +10,7 @@ published and a rerun writes the same snapshot again.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -129,6 +130,22 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     writer.parquet(path)
 
 
+def write_tables(tables: dict[str, DataFrame], base: str, max_parallel: int = 4) -> None:
+    """Write several independent tables to ``base/<name>`` as concurrent jobs.
+
+    Each write is its own Spark job; submitting them from a few threads
+    lets the scheduler run the tasks of small tables side by side instead
+    of leaving executors idle between jobs.  Any failure is raised after
+    all writes have ended.
+    """
+    if not tables:
+        return
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
+        futures = [pool.submit(write_table, df, f"{base}/{name}") for name, df in tables.items()]
+    for future in futures:
+        future.result()
+
+
 def publish_snapshot(
     spark: SparkSession, root: str, snapshot_id: str, tables: dict[str, DataFrame], extra: dict[str, DataFrame] | None = None
 ) -> DataFrame:
@@ -141,10 +158,9 @@ def publish_snapshot(
     Returns the manifest as read back from storage.
     """
     base = f"{root}/snapshots/{snapshot_id}"
-    names = []
-    for name, df in {**tables, **(extra or {})}.items():
-        write_table(df, f"{base}/{name}")
-        names.append(name)
+    everything = {**tables, **(extra or {})}
+    write_tables(everything, base)
+    names = list(everything)
     counts = [
         spark.read.parquet(f"{base}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), F.lit(f"{base}/{name}").alias("path"), "rows"

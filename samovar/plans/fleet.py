@@ -646,9 +646,11 @@ def load_validate_job(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAU
     out = work_dir(spark, "fleet_load_validate")
     changes.write_table(load_validate(t, as_of), f"{out}/violations")
     violations = spark.read.parquet(f"{out}/violations")
+    clean = {}
     for name in FLEET_TABLES:
         bad = violations.where(F.col("table_name") == name).select(F.col("row_id").alias("_bad"))
-        changes.write_table(t[name].join(bad, F.col("id") == F.col("_bad"), "left_anti"), f"{out}/clean/{name}")
+        clean[name] = t[name].join(bad, F.col("id") == F.col("_bad"), "left_anti")
+    changes.write_tables(clean, f"{out}/clean")
     return violations
 
 
@@ -689,8 +691,7 @@ def class_counts_by_order_job(spark: SparkSession, base_dir: str, year: int = 20
 
 def _write_change(spark: SparkSession, job: str, result: dict[str, DataFrame]) -> DataFrame:
     out = work_dir(spark, job)
-    for name, df in result.items():
-        changes.write_table(df, f"{out}/{name}")
+    changes.write_tables(result, out)
     return spark.read.parquet(f"{out}/deleted")
 
 
