@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samovar.operators.joins import null_safe_on
+from samovar.session import cut_lineage
 
 
 def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -75,7 +76,8 @@ def histogram(df: DataFrame, value: str, bins: int = 50) -> DataFrame:
     reported, empty ones with n = 0, so n sums to the non-null count.
     Output: bin int, lower double, upper double, n bigint.
     """
-    vc = value_counts(df, [], value).withColumn("_v", F.col(value).cast("double"))
+    # Distinct values with their counts: small, and read three times below.
+    vc = cut_lineage(value_counts(df, [], value).withColumn("_v", F.col(value).cast("double")))
     bounds = vc.agg(F.min("_v").alias("lo"), F.max("_v").alias("hi")).select(
         F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
         F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"),

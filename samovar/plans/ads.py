@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from samovar.operators import changes, stats
-from samovar.session import work_dir
+from samovar.session import cut_lineage, work_dir
 from samovar.sources.tables import read_table
 
 PERIOD_START = dt.date(2021, 1, 1)
@@ -128,7 +128,7 @@ def campaign_quadrants(rows: DataFrame) -> DataFrame:
     grow: CTR above and CPM below the medians; review: the reverse; other:
     everything else, ties on a cut-off and missing values included.
     """
-    per = rows.groupBy("campaign_id").agg(
+    per = cut_lineage(rows.groupBy("campaign_id").agg(
         F.sum("spend").cast(SPEND_TYPE).alias("spend"),
         F.sum("clicks").alias("_clicks"),
         F.sum("impressions").alias("_impr"),
@@ -136,7 +136,7 @@ def campaign_quadrants(rows: DataFrame) -> DataFrame:
         "campaign_id", "spend",
         _ctr(F.col("_clicks"), F.col("_impr")).alias("ctr"),
         _cpm(F.col("spend"), F.col("_impr")).alias("cpm"),
-    )
+    ))
     cuts = per.agg(F.median("ctr").alias("ctr_cut"), F.median("cpm").alias("cpm_cut"))
     ctr_cut = cuts.select("ctr_cut").scalar()
     cpm_cut = cuts.select("cpm_cut").scalar()

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from samovar.operators import changes, quality
 from samovar.operators.joins import bounded_broadcast
-from samovar.session import checkpoint_root, work_dir
+from samovar.session import checkpoint_root, cut_lineage, work_dir
 from samovar.sources.tables import FLEET_TABLES, read_tables
 
 COST_TYPE = "decimal(9,2)"
@@ -155,9 +155,13 @@ def top_earner_by_ride(t: dict[str, DataFrame]) -> DataFrame:
     Ties return every driver reached; a top ride whose assignment or
     driver is missing contributes no row.
     """
-    costs = _defined_costs(t, ("driver_car_id",))
-    top_cost = costs.select(F.max("cost")).scalar()
-    top = costs.where(F.col("cost") == top_cost).select("driver_car_id", "cost")
+    # The dearest ride of each assignment: one pass over the payments, then
+    # the maximum and the filter read this small table only.
+    per_assignment = cut_lineage(
+        _defined_costs(t, ("driver_car_id",)).groupBy("driver_car_id").agg(F.max("cost").alias("cost"))
+    )
+    top_cost = per_assignment.select(F.max("cost")).scalar()
+    top = per_assignment.where(F.col("cost") == top_cost)
     return (
         top.join(_driver_of_assignment(t), "driver_car_id", "inner")
         .join(_driver_names(t), "driver_id", "inner")
@@ -168,7 +172,7 @@ def top_earner_by_ride(t: dict[str, DataFrame]) -> DataFrame:
 
 def top_earner_by_total(t: dict[str, DataFrame]) -> DataFrame:
     """Driver(s) with the largest total of priced ride costs; ties all returned."""
-    totals = (
+    totals = cut_lineage(
         driver_earnings(t)
         .join(_driver_names(t), "driver_id", "inner")
         .select("driver_id", "name", "surname", "patronymic", "total_cost")
@@ -211,6 +215,8 @@ def latest_month_report(t: dict[str, DataFrame], by: str = "month_number") -> Da
             "name", "surname", "patronymic", "driver_id",
         )
     )
+    # One month of rows, read twice below (rows and driver totals).
+    rows = cut_lineage(rows)
     totals = rows.where(F.col("driver_id").isNotNull()).groupBy("driver_id").agg(
         F.sum("cost").cast(TOTAL_TYPE).alias("driver_total")
     )

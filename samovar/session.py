@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: a UTC clock (timestamps are local wall
 # time without zone), ANSI arithmetic, and adaptive execution so that
@@ -26,13 +26,17 @@ JOB_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Settings that only take effect when the context starts: remove checkpoint
+# files once their DataFrame is no longer referenced.
+STARTUP_CONF = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 
 def build_session(master: str | None = None, app_name: str = "samovar", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the job settings applied."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**JOB_CONF, **conf}.items():
+    for key, value in {**JOB_CONF, **STARTUP_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_job_conf(spark)
@@ -69,6 +73,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` once in the shared checkpoint folder and read it back.
+
+    Used for small intermediates (per-driver totals, per-campaign rates, a
+    month of report rows) that several later steps read: the expensive join
+    below them then runs once, and a lost executor re-reads the checkpoint
+    instead of recomputing the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A fresh folder for one run of ``job`` under the shared work folder."""
     return f"{checkpoint_root(spark)}/samovar/{job}/{run_id or uuid.uuid4().hex}"
