@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from samovar.session import checkpoint_root
 
@@ -146,6 +147,23 @@ def write_tables(tables: dict[str, DataFrame], base: str, max_parallel: int = 4)
         future.result()
 
 
+MANIFEST_SCHEMA = "table_name string, path string, rows bigint"
+
+
+def published_manifest(spark: SparkSession, root: str, snapshot_id: str) -> DataFrame | None:
+    """The manifest of snapshot ``snapshot_id`` if it was published, else None.
+
+    A manifest folder appears only when its write job commits, so its
+    presence means every table of the snapshot was written before.
+    """
+    try:
+        manifest = spark.read.schema(MANIFEST_SCHEMA).json(f"{root}/manifests/{snapshot_id}")
+        manifest.limit(1).collect()
+    except AnalysisException:
+        return None
+    return manifest
+
+
 def publish_snapshot(
     spark: SparkSession, root: str, snapshot_id: str, tables: dict[str, DataFrame], extra: dict[str, DataFrame] | None = None
 ) -> DataFrame:
@@ -153,10 +171,14 @@ def publish_snapshot(
 
     Layout: ``root/snapshots/<id>/<table>`` and ``root/manifests/<id>``.
     The manifest, written last, names each table and its row count; a
-    reader treats a snapshot without manifest as absent.  Rerunning with
-    the same id overwrites the same folders with the same content.
-    Returns the manifest as read back from storage.
+    reader treats a snapshot without manifest as absent.  A published
+    snapshot is never rewritten: publishing an id again returns the
+    existing manifest, while a run stopped before its manifest is simply
+    redone.  Returns the manifest as read back from storage.
     """
+    existing = published_manifest(spark, root, snapshot_id)
+    if existing is not None:
+        return existing
     base = f"{root}/snapshots/{snapshot_id}"
     everything = {**tables, **(extra or {})}
     write_tables(everything, base)
@@ -172,12 +194,12 @@ def publish_snapshot(
         manifest = manifest.unionByName(c)
     manifest_path = f"{root}/manifests/{snapshot_id}"
     manifest.coalesce(1).write.mode("overwrite").json(manifest_path)
-    return spark.read.schema("table_name string, path string, rows bigint").json(manifest_path)
+    return spark.read.schema(MANIFEST_SCHEMA).json(manifest_path)
 
 
 def read_snapshot_table(spark: SparkSession, root: str, snapshot_id: str, name: str) -> DataFrame:
     """Read one table of a published snapshot; fails if it is unpublished."""
-    manifest = spark.read.schema("table_name string, path string, rows bigint").json(f"{root}/manifests/{snapshot_id}")
-    if manifest.where(F.col("table_name") == name).isEmpty():
+    manifest = published_manifest(spark, root, snapshot_id)
+    if manifest is None or manifest.where(F.col("table_name") == name).isEmpty():
         raise FileNotFoundError(f"table {name} is not part of published snapshot {snapshot_id}")
     return spark.read.parquet(f"{root}/snapshots/{snapshot_id}/{name}")

@@ -421,8 +421,9 @@ def record_rule(spark: SparkSession, rules_dir: str, order: DataFrame, name: str
     """Add the minimum-distance rule to the rule registry if no order breaks it.
 
     The registry is a folder of JSON rule records.  Returns the violating
-    orders (empty when the rule was recorded); raises when the rule is
-    refused, as adding the constraint fails in a database.
+    orders: empty when the rule was recorded; otherwise the rule was
+    refused (as adding the constraint fails in a database) and nothing was
+    recorded.
     """
     accepted, bad = min_distance_violations(order)
     if accepted:
@@ -582,6 +583,24 @@ def build_snapshot(
 
     Returns (table_name, rows_in, rows_kept, rows_quarantined).
     """
+    rows_in = quality.union_all(
+        [t[name].agg(F.count(F.lit(1)).alias("rows_in")).select(F.lit(name).alias("table_name"), "rows_in") for name in FLEET_TABLES]
+    )
+    manifest = changes.published_manifest(spark, root, snapshot_id)
+    if manifest is None:
+        manifest = _write_snapshot(spark, t, root, snapshot_id, as_of)
+    return (
+        rows_in.join(manifest.select("table_name", F.col("rows").alias("rows_kept")), "table_name", "left")
+        .select(
+            "table_name",
+            F.col("rows_in").cast("bigint").alias("rows_in"),
+            F.col("rows_kept").cast("bigint").alias("rows_kept"),
+            (F.col("rows_in") - F.col("rows_kept")).cast("bigint").alias("rows_quarantined"),
+        )
+    )
+
+
+def _write_snapshot(spark: SparkSession, t: dict[str, DataFrame], root: str, snapshot_id: str, as_of: dt.date) -> DataFrame:
     violations = load_validate(t, as_of)
     priced = priced_payments(t["taxi_payment"], t["taxi_order"], t["taxi_tariff"])
     unpriced = priced.where(F.col("reason").isNotNull()).select(
@@ -604,19 +623,7 @@ def build_snapshot(
                 "id", "order_id", "actual_route_length", F.col("_cost").alias("cost")
             )
         kept[name] = survivors
-    manifest = changes.publish_snapshot(spark, root, snapshot_id, kept)
-    rows_in = quality.union_all(
-        [t[name].agg(F.count(F.lit(1)).alias("rows_in")).select(F.lit(name).alias("table_name"), "rows_in") for name in FLEET_TABLES]
-    )
-    return (
-        rows_in.join(manifest.select("table_name", F.col("rows").alias("rows_kept")), "table_name", "left")
-        .select(
-            "table_name",
-            F.col("rows_in").cast("bigint").alias("rows_in"),
-            F.col("rows_kept").cast("bigint").alias("rows_kept"),
-            (F.col("rows_in") - F.col("rows_kept")).cast("bigint").alias("rows_quarantined"),
-        )
-    )
+    return changes.publish_snapshot(spark, root, snapshot_id, kept)
 
 
 def read_fleet(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:

@@ -38,3 +38,29 @@ JOBS = {
 def test_fleet_job_matches_reference_sql(spark, data_root, folder, name):
     base = os.path.join(data_root, folder)
     assert_matches_sql(JOBS[name](spark, base), base, reference_sql(name))
+
+
+def test_snapshot_rerun_returns_the_published_snapshot(spark, data_root, scratch_dir):
+    base = os.path.join(data_root, "sf0.001")
+    t = fleet.read_fleet(spark, base)
+    first = sorted(map(tuple, fleet.build_snapshot(spark, t, scratch_dir, "s1").collect()))
+    manifest = os.path.join(scratch_dir, "manifests", "s1")
+    stamp = sorted(os.path.getmtime(os.path.join(manifest, f)) for f in os.listdir(manifest))
+    second = sorted(map(tuple, fleet.build_snapshot(spark, t, scratch_dir, "s1").collect()))
+    assert first == second
+    assert stamp == sorted(os.path.getmtime(os.path.join(manifest, f)) for f in os.listdir(manifest))
+    assert all(r[1] == r[2] + r[3] for r in first)
+
+
+def test_stopped_snapshot_is_not_published(spark, data_root, scratch_dir):
+    from samovar.operators import changes
+
+    base = os.path.join(data_root, "sf0.001")
+    t = fleet.read_fleet(spark, base)
+    # A run that wrote some tables and stopped before its manifest.
+    changes.write_tables({"taxi_car": t["taxi_car"]}, os.path.join(scratch_dir, "snapshots", "s2"))
+    assert changes.published_manifest(spark, scratch_dir, "s2") is None
+    with pytest.raises(FileNotFoundError):
+        changes.read_snapshot_table(spark, scratch_dir, "s2", "taxi_car")
+    fleet.build_snapshot(spark, t, scratch_dir, "s2")
+    assert changes.read_snapshot_table(spark, scratch_dir, "s2", "taxi_car").count() > 0
