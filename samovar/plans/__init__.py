@@ -12,11 +12,11 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
-    """Text of the reference SQL that states what query ``name`` returns."""
+def query_sql(name: str) -> str:
+    """Text of the SQL that states what query ``name`` returns."""
     return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
-    """Names of all queries that have reference SQL."""
+def query_sql_names() -> list[str]:
+    """Names of all queries that have an SQL statement."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running reference SQL on the same files."""
+"""Compare a Spark result with DuckDB running the query's SQL statement on the same files."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Fleet jobs checked against their reference SQL on the sf0.01 tables."""
+"""Fleet jobs checked against their SQL statement on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from samovar.plans import fleet, reference_sql
+from samovar.plans import fleet, query_sql
 from tests.oracle import assert_matches_sql
 
 JOBS = {
@@ -35,9 +35,9 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_fleet_job_matches_reference_sql(spark, data_root, folder, name):
+def test_fleet_job_matches_query_sql(spark, data_root, folder, name):
     base = os.path.join(data_root, folder)
-    assert_matches_sql(JOBS[name](spark, base), base, reference_sql(name))
+    assert_matches_sql(JOBS[name](spark, base), base, query_sql(name))
 
 
 def test_snapshot_rerun_returns_the_published_snapshot(spark, data_root, scratch_dir):
