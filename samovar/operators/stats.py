@@ -107,6 +107,31 @@ def histogram(df: DataFrame, value: str, bins: int = 50) -> DataFrame:
     )
 
 
+def exact_quantile(df: DataFrame, value: str, p: float) -> Column:
+    """Exact quantile of a column by linear interpolation (position p·(n−1)),
+    as a scalar column; nulls are ignored and an empty column gives null.
+
+    No task ever holds all values: the values are sorted across the cluster
+    (range partitioning), each gets its position from per-partition
+    offsets, and only the one or two order statistics around p·(n−1) are
+    read back.
+    """
+    from samovar.operators.changes import assign_ids
+
+    values = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("_x"))
+    # Materialized: positions come from a nondeterministic id and are then
+    # read twice (count and pick).
+    ranked = cut_lineage(assign_ids(values.orderBy("_x"), 0, id_col="_rank"))
+    n = ranked.select(F.count(F.lit(1))).scalar()
+    at = F.lit(p) * (n - 1)
+    low, high = F.floor(at), F.ceil(at)
+    picked = ranked.where((F.col("_rank") == low) | (F.col("_rank") == high)).agg(
+        F.max(F.when(F.col("_rank") == low, F.col("_x"))).alias("_lo"),
+        F.max(F.when(F.col("_rank") == high, F.col("_x"))).alias("_hi"),
+    )
+    return picked.select(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (at - low)).scalar()
+
+
 def approx_quartiles(df: DataFrame, keys: list[str], value: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate q1, median and q3 per group with a bounded-memory sketch.
 

@@ -137,9 +137,9 @@ def campaign_quadrants(rows: DataFrame) -> DataFrame:
         _ctr(F.col("_clicks"), F.col("_impr")).alias("ctr"),
         _cpm(F.col("spend"), F.col("_impr")).alias("cpm"),
     ))
-    cuts = per.agg(F.median("ctr").alias("ctr_cut"), F.median("cpm").alias("cpm_cut"))
-    ctr_cut = cuts.select("ctr_cut").scalar()
-    cpm_cut = cuts.select("cpm_cut").scalar()
+    # Exact medians without gathering every campaign into one task.
+    ctr_cut = stats.exact_quantile(per, "ctr", 0.5)
+    cpm_cut = stats.exact_quantile(per, "cpm", 0.5)
     quadrant = (
         F.when((F.col("ctr") > F.col("ctr_cut")) & (F.col("cpm") < F.col("cpm_cut")), F.lit("grow"))
         .when((F.col("ctr") < F.col("ctr_cut")) & (F.col("cpm") > F.col("cpm_cut")), F.lit("review"))

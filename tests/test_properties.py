@@ -80,3 +80,18 @@ def test_distinct_ads_rows_keep_every_input_row(spark, sf_small):
     assert loaded.count() == raw.distinct().count()
     assert raw.exceptAll(loaded.unionByName(raw)).count() == 0
     assert loaded.groupBy(*loaded.columns).count().where(F.col("count") > 1).count() == 0
+
+
+@_settings
+@given(values=st.lists(st.one_of(st.none(), st.floats(min_value=-1e6, max_value=1e6)), min_size=0, max_size=60),
+       p=st.sampled_from([0.0, 0.25, 0.5, 0.75, 1.0]))
+def test_exact_quantile_matches_numpy(spark, values, p):
+    import numpy as np
+
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
+    got = df.select(stats.exact_quantile(df, "v", p).alias("q")).limit(1).collect()
+    present = [v for v in values if v is not None]
+    if not present:
+        assert got == [] or got[0].q is None
+    else:
+        assert abs(got[0].q - float(np.percentile(present, p * 100))) <= 1e-6 * max(1.0, abs(got[0].q))
