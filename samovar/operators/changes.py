@@ -66,21 +66,21 @@ def assign_ids(df: DataFrame, start: Column | int, id_col: str = "id") -> DataFr
     """
     checkpoint_root(df.sparkSession)
     stable = df.checkpoint(eager=True)
-    tagged = stable.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    tagged = stable.withColumn("_ai_pid", F.spark_partition_id()).withColumn("_ai_mid", F.monotonically_increasing_id())
     # monotonically_increasing_id puts the partition id in the upper 31 bits
     # and the row position inside the partition in the lower 33.
-    tagged = tagged.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    tagged = tagged.withColumn("_ai_slot", F.col("_ai_mid") - F.shiftleft(F.col("_ai_pid").cast("long"), 33))
+    sizes = tagged.groupBy("_ai_pid").agg(F.count(F.lit(1)).alias("_ai_size"))
     offsets = sizes.select(
-        "_pid",
-        (F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).select("_pid", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset"))
+        "_ai_pid",
+        (F.sum("_ai_size").over(Window.orderBy("_ai_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_ai_offset"),
+    ).select("_ai_pid", F.coalesce(F.col("_ai_offset"), F.lit(0)).alias("_ai_offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
     # One offset row per partition: bounded by the partition count.
-    out = tagged.join(F.broadcast(offsets), "_pid").withColumn(
-        id_col, (start_col + F.col("_offset") + F.col("_pos")).cast("long")
+    out = tagged.join(F.broadcast(offsets), "_ai_pid").withColumn(
+        id_col, (start_col + F.col("_ai_offset") + F.col("_ai_slot")).cast("long")
     )
-    return out.drop("_pid", "_mid", "_pos", "_offset")
+    return out.drop("_ai_pid", "_ai_mid", "_ai_slot", "_ai_offset")
 
 
 @dataclass(frozen=True)
