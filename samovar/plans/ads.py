@@ -167,6 +167,36 @@ def weekly_trend(rows: DataFrame, start: dt.date = PERIOD_START) -> DataFrame:
     )
 
 
+def breakdown_consistency(ad: DataFrame) -> DataFrame:
+    """Per day: impressions, clicks and spend of the ``overall`` level beside
+    the sums of the ``geo`` level, and the gaps between them.
+
+    The two levels describe the same delivery, so a report that mixes them
+    counts it twice; this table shows how far they agree (the export does
+    not promise that they do).  Exact repeats count once; a day present at
+    one level only has nulls for the other.
+    """
+    rows = ad.where(F.col("breakdown_set").isin("overall", GEO_LEVEL)).distinct()
+    level = F.col("breakdown_set") == "overall"
+    per_day = rows.groupBy("date").agg(
+        F.sum(F.when(level, F.col("impressions"))).cast("bigint").alias("overall_impressions"),
+        F.sum(F.when(~level, F.col("impressions"))).cast("bigint").alias("geo_impressions"),
+        F.sum(F.when(level, F.col("clicks"))).cast("bigint").alias("overall_clicks"),
+        F.sum(F.when(~level, F.col("clicks"))).cast("bigint").alias("geo_clicks"),
+        F.sum(F.when(level, F.col("spend"))).cast(SPEND_TYPE).alias("overall_spend"),
+        F.sum(F.when(~level, F.col("spend"))).cast(SPEND_TYPE).alias("geo_spend"),
+    )
+    return per_day.select(
+        "date",
+        "overall_impressions", "geo_impressions",
+        (F.col("overall_impressions") - F.col("geo_impressions")).alias("impressions_gap"),
+        "overall_clicks", "geo_clicks",
+        (F.col("overall_clicks") - F.col("geo_clicks")).alias("clicks_gap"),
+        "overall_spend", "geo_spend",
+        (F.col("overall_spend") - F.col("geo_spend")).cast(SPEND_TYPE).alias("spend_gap"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Jobs over a folder of raw tables
 
@@ -223,3 +253,7 @@ def campaign_quadrants_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weekly_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return weekly_trend(geo_rows(read_ads(spark, base_dir)))
+
+
+def breakdown_consistency_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return breakdown_consistency(read_ads(spark, base_dir))
