@@ -24,6 +24,9 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Python UDFs receive whole e-mails; 1,000 rows per Arrow batch keeps a
+    # worker's batch memory bounded even for large messages.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 # Settings that only take effect when the context starts: remove checkpoint
@@ -46,8 +49,7 @@ def build_session(master: str | None = None, app_name: str = "samovar", **conf:
 def apply_job_conf(spark: SparkSession) -> None:
     """Apply the session-level job settings to an existing session."""
     for key, value in JOB_CONF.items():
-        if key != "spark.sql.execution.arrow.pyspark.enabled":
-            spark.conf.set(key, value)
+        spark.conf.set(key, value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
