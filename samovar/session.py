@@ -55,8 +55,10 @@ def apply_job_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset: a job must never fall back to a folder that
-    only one machine can see.
+    On a cluster it must be set: a job never falls back to a folder that
+    only one machine can see, and raises instead.  Only a ``local[...]``
+    session, where every task runs on one machine, gets a scratch folder
+    of its own when the setting is absent.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -96,8 +98,9 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors (as ``--py-files`` does).
 
     pandas UDFs defined in the package are unpickled on the executors, which
-    must be able to import it.  The package is zipped once per process into
-    a scratch file and added to the context.
+    must be able to import it.  The package is zipped once per context on
+    the driver and added with ``addPyFile``; Spark serves that file to every
+    executor, so it need not lie on shared storage.
     """
     global _SHIPPED
     if _SHIPPED == id(spark.sparkContext):
