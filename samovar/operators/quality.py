@@ -80,14 +80,18 @@ def unique_violations(df: DataFrame, table: str, cols: Sequence[str], row_id: st
     return _violations(keyed.join(repeated, list(cols), "left_semi"), table, "unique", row_id)
 
 
+def dangling(child: DataFrame, col: str, parent: DataFrame, parent_key: str = "id") -> DataFrame:
+    """Rows of ``child`` whose non-null ``col`` matches no ``parent_key`` of ``parent``."""
+    keys = parent.select(F.col(parent_key).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
+    return child.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_parent_key"), "left_anti")
+
+
 def foreign_key_violations(
     child: DataFrame, table: str, col: str, parent: DataFrame, parent_key: str = "id",
     rule: str = "foreign_key", row_id: str = "id",
 ) -> DataFrame:
-    """Rows whose non-null ``col`` matches no ``parent_key`` of ``parent``."""
-    keys = parent.select(F.col(parent_key).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
-    dangling = child.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_parent_key"), "left_anti")
-    return _violations(dangling, table, rule, row_id)
+    """Violations for rows whose non-null ``col`` has no parent row."""
+    return _violations(dangling(child, col, parent, parent_key), table, rule, row_id)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -393,10 +393,8 @@ def orphan_references(t: dict[str, DataFrame]) -> DataFrame:
     ]
     frames = []
     for child, col, parent in links:
-        keys = t[parent].select(F.col("id").alias("_pk"))
-        dangling = t[child].where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_pk"), "left_anti")
         frames.append(
-            dangling.select(
+            quality.dangling(t[child], col, t[parent]).select(
                 F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
                 F.col("id").alias("row_id"), F.col(col).alias("value"),
             )
