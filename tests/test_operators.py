@@ -189,3 +189,20 @@ def test_split_pick(spark):
 
     df = spark.createDataFrame([(b" 11  12\t13 ",), (b"",)], "b binary")
     assert [r[0] for r in df.select(split_pick(F.col("b"), 1)).collect()] == ["12", None]
+
+
+def test_empty_inputs(spark):
+    from samovar.plans import ads
+
+    empty = spark.createDataFrame([], "g string, v int")
+    bins = stats.histogram(empty, "v").collect()
+    assert len(bins) == 50 and all(r.n == 0 for r in bins)
+    assert stats.box_stats(empty, ["g"], "v").collect() == []
+    no_ads = spark.createDataFrame(
+        [], "date date, campaign_id long, ad_set_id long, ad_id long, cpm double, ctr double, spend decimal(18,2), "
+        "clicks long, impressions long, breakdown_set string, breakdowns_old string, platform string, country_code string",
+    )
+    rows = ads.geo_rows(no_ads)
+    assert ads.campaign_quadrants(rows).collect() == []
+    assert ads.weekly_trend(rows).collect() == []
+    assert ads.cpm_by_country(ads.country_totals(rows)).collect() == []
