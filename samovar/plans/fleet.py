@@ -526,9 +526,20 @@ ORDER_COLUMNS = (
 )
 
 
-def add_prediction_cost(order: DataFrame) -> DataFrame:
-    """Orders with a new nullable ``prediction_cost decimal(9,2)`` column."""
-    return changes.add_column(order, "prediction_cost", COST_TYPE)
+def add_prediction_cost(order: DataFrame, tariff: DataFrame | None = None) -> DataFrame:
+    """Orders with a new nullable ``prediction_cost decimal(9,2)`` column.
+
+    Left empty by default.  Given the tariff table, it is filled with the
+    estimated distance times the tariff's price per km, rounded half up to
+    cents; orders without a known tariff stay null.
+    """
+    if tariff is None:
+        return changes.add_column(order, "prediction_cost", COST_TYPE)
+    prices = bounded_broadcast(tariff.select(F.col("id").alias("_tid"), F.col("price").alias("_price")))
+    predicted = F.round(F.col("estimated_route_length") * F.col("_price"), 2).try_cast(COST_TYPE)
+    return order.join(prices, F.col("tariff_id") == F.col("_tid"), "left").select(
+        *order.columns, predicted.alias("prediction_cost")
+    )
 
 
 def prepare_new_orders(existing: DataFrame, batch: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -206,3 +206,14 @@ def test_empty_inputs(spark):
     assert ads.campaign_quadrants(rows).collect() == []
     assert ads.weekly_trend(rows).collect() == []
     assert ads.cpm_by_country(ads.country_totals(rows)).collect() == []
+
+
+def test_prediction_cost_empty_or_filled(spark):
+    order = spark.createDataFrame(
+        [(1, 1, Decimal("10.50")), (2, None, Decimal("3.00")), (3, 9, Decimal("1.00"))],
+        "id long, tariff_id long, estimated_route_length decimal(5,2)",
+    )
+    tariff = spark.createDataFrame([(1, Decimal("150.01"))], "id long, price decimal(9,2)")
+    assert [r.prediction_cost for r in fleet.add_prediction_cost(order).collect()] == [None] * 3
+    filled = {r.id: r.prediction_cost for r in fleet.add_prediction_cost(order, tariff).collect()}
+    assert filled == {1: Decimal("1575.11"), 2: None, 3: None}
