@@ -24,9 +24,10 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Python UDFs receive whole e-mails; 1,000 rows per Arrow batch keeps a
-    # worker's batch memory bounded even for large messages.
+    # Python UDFs receive whole e-mails; 1,000 rows and 32 MB per Arrow batch keep
+    # a worker's memory bounded even for large messages.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(32 << 20),
 }
 
 # Settings that only take effect when the context starts: remove checkpoint
@@ -68,7 +69,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         # machine, so a private scratch folder is as shared as it gets.
         root = tempfile.mkdtemp(prefix="samovar-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
