@@ -162,10 +162,8 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     shapes = border.groupBy("anchor", "span").agg(F.count("*").alias("n"), F.min(F.struct("key_a", "key_b", "start", "windows")).alias("one"))
     whole = border.join(shapes.where("n > 1").select("anchor", "span"), ["anchor", "span"])
     ask = shapes.select("one.*", (F.col("n") > 1).alias("known")).groupBy("key_a", "key_b").agg(F.collect_list(F.struct("start", "windows", "known")).alias("blocks"))
-    windows = cut_lineage(
-        texts.select("key_a", "key_b", "text").join(ask, ["key_a", "key_b"])
-        .mapInArrow(_windows(window), "hash long, key_a long, key_b long, start int, known boolean")
-    )
+    # All columns of texts are read here, as the caller does: Spark then shuffles the texts once for both joins.
+    windows = texts.join(ask, ["key_a", "key_b"]).mapInArrow(_windows(window), "hash long, key_a long, key_b long, start int, known boolean")
     again = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     single = windows.where("not known").join(again, "hash").withColumn("windows", F.lit(1))
     found = [part.select("key_a", "key_b", "start", "windows") for part in (inner, whole, single)]
