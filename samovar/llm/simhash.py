@@ -123,15 +123,18 @@ def simhash_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "text", s
     a group of nothing but null ids has a null ``component_id``.  Columns
     named like the two new ones are replaced.
     """
-    docs = docs.drop("fingerprint", "component_id").withColumn("_print", fingerprint_column(F.col(text), shingle))
-    own = cut_lineage(docs.select(F.col("_print").alias("node"), F.col(id).alias("low")).groupBy("node").agg(F.min("low").alias("low")))
-    links = close_links(own.select(F.col("node").alias("print")), distance)
-    groups = lowest_in_group(own, links).toDF("_print", "component_id")
-    return (
-        docs.join(groups, "_print")
-        .withColumn("fingerprint", F.lower(F.lpad(F.hex("_print"), 16, "0")))
-        .select(*docs.drop("_print").columns, "fingerprint", "component_id")
+    docs = docs.drop("fingerprint", "component_id")
+    keyed = docs.select("*", F.xxhash64(F.col(id).cast("string")).alias("_a"), F.xxhash64(F.col(text), F.lit("text")).alias("_b"))
+    # Fingerprints take most of the time, so they are computed once and kept without the texts.
+    prints = cut_lineage(
+        keyed.select("_a", "_b", F.col(id).alias("low"), fingerprint_column(F.col(text), shingle).alias("node"))
+        .groupBy("_a", "_b").agg(F.first("node").alias("node"), F.min("low").alias("low"))
     )
+    own = cut_lineage(prints.groupBy("node").agg(F.min("low").alias("low")))
+    links = close_links(own.select(F.col("node").alias("print")), distance)
+    groups = prints.drop("low").join(lowest_in_group(own, links), "node")
+    groups = groups.select("_a", "_b", F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint"), F.col("lowest").alias("component_id"))
+    return keyed.join(groups, ["_a", "_b"]).drop("_a", "_b")
 
 
 def simhash_job(spark: SparkSession, folder: str) -> DataFrame:
