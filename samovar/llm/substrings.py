@@ -156,7 +156,8 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """
     blocks = texts.select("key_a", "key_b", "text").mapInArrow(_cut(window), BLOCK_SCHEMA)
     index = blocks.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("span") != F.max("span")).alias("partly")).where("n > 1")
-    hits = cut_lineage(blocks.join(index.select("anchor", "partly"), "anchor"))
+    # As a table of its own the index is shuffled for the join, and Spark can split an anchor that very many texts share.
+    hits = cut_lineage(blocks.join(cut_lineage(index.select("anchor", "partly")), "anchor"))
     inner = hits.where(~F.col("partly"))
     border = hits.where("partly")
     shapes = border.groupBy("anchor", "span").agg(F.count("*").alias("n"), F.min(F.struct("key_a", "key_b", "start", "windows")).alias("one"))
