@@ -131,17 +131,16 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     writer.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, keys: Sequence[str], files_per_value: int = 8, mode: str = "overwrite") -> None:
-    """Write ``df`` partitioned by ``keys`` with a few files per key value.
+def write_partitioned(df: DataFrame, path: str, keys: Sequence[str], mode: str = "overwrite") -> DataFrame:
+    """Write ``df`` partitioned by ``keys`` with a few files per key value, and read it back.
 
-    Rows are first clustered by the keys plus a hash spread of
-    ``files_per_value`` slots, so each folder gets at most that many files
-    instead of one per writing task, and a value holding a third of all
-    rows is still written by several tasks.
+    Rows are first clustered by the keys.  Adaptive execution merges small
+    key values into one task and splits large ones by size, so a value
+    holding a third of all rows is written by many tasks.  An empty table
+    reads back empty.
     """
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
-    clustered = df.repartition(*[F.col(k) for k in keys], spread)
-    clustered.write.mode(mode).partitionBy(*keys).parquet(path)
+    df.hint("rebalance", *[F.col(k) for k in keys]).write.mode(mode).partitionBy(*keys).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_tables(tables: dict[str, DataFrame], base: str, max_parallel: int = 4) -> None:

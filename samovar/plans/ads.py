@@ -208,9 +208,7 @@ def _totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct export rows, stored partitioned by date."""
     out = work_dir(spark, "ads_load_daily")
-    changes.write_partitioned(load_daily(read_ads(spark, base_dir)), out, ["date"])
-    cols = read_ads(spark, base_dir).columns
-    return spark.read.parquet(out).select(*cols)
+    return changes.write_partitioned(load_daily(read_ads(spark, base_dir)), out, ["date"])
 
 
 def scope_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from samovar.operators import changes, quality
 from samovar.operators.joins import bounded_broadcast
 from samovar.session import checkpoint_root, cut_lineage, work_dir
-from samovar.sources.tables import FLEET_TABLES, read_tables
+from samovar.sources.tables import FLEET_TABLES, read_tables, table_path
 
 COST_TYPE = "decimal(9,2)"
 TOTAL_TYPE = "decimal(19,2)"
@@ -80,8 +80,9 @@ def priced_payments(
         .when(F.col("tariff_id").isNull(), F.lit("null_tariff"))
         .when(F.col("price").isNull(), F.lit("unknown_tariff"))
     )
-    cost = F.round(F.col("actual_route_length") * F.col("price"), 2).try_cast(COST_TYPE)
-    reason = F.coalesce(reason, F.when(cost.isNull(), F.lit("cost_overflow")))
+    cost = F.round(F.col("actual_route_length") * F.col("price"), 2)
+    # Totals count such a payment; only the payments table has no room for its cost.
+    reason = F.coalesce(reason, F.when(cost.try_cast(COST_TYPE).isNull(), F.lit("cost_overflow")))
     return joined.select(
         "id", "order_id", "actual_route_length", "tariff_id", "price",
         cost.alias("cost"), reason.alias("reason"), *order_cols,
@@ -97,7 +98,7 @@ def price_rides(payment: DataFrame, order: DataFrame, tariff: DataFrame) -> tupl
     """
     priced = priced_payments(payment, order, tariff)
     ok = priced.where(F.col("reason").isNull()).select(
-        "id", "order_id", "actual_route_length", "tariff_id", "price", "cost"
+        "id", "order_id", "actual_route_length", "tariff_id", "price", F.col("cost").cast(COST_TYPE).alias("cost")
     )
     rejects = priced.where(F.col("reason").isNotNull()).select("id", "reason")
     return ok, rejects
@@ -105,7 +106,7 @@ def price_rides(payment: DataFrame, order: DataFrame, tariff: DataFrame) -> tupl
 
 def _defined_costs(t: dict[str, DataFrame], order_cols: tuple[str, ...] = ()) -> DataFrame:
     return priced_payments(t["taxi_payment"], t["taxi_order"], t["taxi_tariff"], order_cols).where(
-        F.col("reason").isNull()
+        F.col("cost").isNotNull()
     )
 
 
@@ -221,7 +222,7 @@ def latest_month_report(t: dict[str, DataFrame], by: str = "month_number") -> Da
         F.sum("cost").cast(TOTAL_TYPE).alias("driver_total")
     )
     return rows.join(totals, "driver_id", "left").select(
-        "order_id", "payment_id", "date_order", "address_innings", "cost",
+        "order_id", "payment_id", "date_order", "address_innings", F.col("cost").cast(COST_TYPE).alias("cost"),
         "name", "surname", "patronymic", "driver_total",
     )
 
@@ -627,7 +628,7 @@ def _write_snapshot(spark: SparkSession, t: dict[str, DataFrame], root: str, sna
         bad = quarantine.where(F.col("table_name") == name).select(F.col("row_id").alias("_bad"))
         survivors = t[name].join(bad, F.col("id") == F.col("_bad"), "left_anti")
         if name == "taxi_payment":
-            costs = priced.where(F.col("reason").isNull()).select(F.col("id").alias("_pid"), F.col("cost").alias("_cost"))
+            costs = priced.where(F.col("reason").isNull()).select(F.col("id").alias("_pid"), F.col("cost").cast(COST_TYPE).alias("_cost"))
             survivors = survivors.join(costs, F.col("id") == F.col("_pid"), "inner").select(
                 "id", "order_id", "actual_route_length", F.col("_cost").alias("cost")
             )
@@ -646,10 +647,12 @@ def read_fleet(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 # return what they wrote, read back from storage.
 
 
-def _snapshot_id(base_dir: str, *parts: object) -> str:
-    """Deterministic id of a derived snapshot: same input, same id."""
-    digest = hashlib.sha1("|".join([base_dir.rstrip("/"), *map(str, parts)]).encode()).hexdigest()
-    return digest[:16]
+def _snapshot_id(spark: SparkSession, base_dir: str, *parts: object) -> str:
+    """Deterministic id of a derived snapshot: the same input files give the same id, changed ones another."""
+    paths = [table_path(base_dir, name) for name in FLEET_TABLES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    state = files.select(F.xxhash64("path", "length", "modificationTime").alias("file")).agg(F.sort_array(F.collect_list("file"))).first()[0]
+    return hashlib.sha1("|".join(map(str, [*state, *parts])).encode()).hexdigest()[:16]
 
 
 def price_rides_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -782,4 +785,4 @@ def orphan_references_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_snapshot_job(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Whole load: validate, quarantine, reprice and publish a snapshot."""
     root = f"{checkpoint_root(spark)}/samovar/fleet_snapshots"
-    return build_snapshot(spark, read_fleet(spark, base_dir), root, _snapshot_id(base_dir, as_of), as_of)
+    return build_snapshot(spark, read_fleet(spark, base_dir), root, _snapshot_id(spark, base_dir, as_of), as_of)

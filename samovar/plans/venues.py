@@ -433,7 +433,7 @@ def area_type_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = work_dir(spark, "venue_area_type_profile")
     changes.write_table(profile, f"{out}/profile")
     written = spark.read.parquet(f"{out}/profile")
-    changes.write_partitioned(written.where(F.col("area").isin(*CHOSEN_AREAS)), f"{out}/by_area", ["area"], files_per_value=1)
+    changes.write_partitioned(written.where(F.col("area").isin(*CHOSEN_AREAS)), f"{out}/by_area", ["area"])
     return written
 
 
@@ -441,16 +441,14 @@ def area_subsets_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subsets of the chosen areas, written as one partition per area."""
     out = work_dir(spark, "venue_area_subsets")
     subsets = area_subsets(read_venues(spark, base_dir), read_district_map(spark, base_dir))
-    changes.write_partitioned(subsets, out, ["area"])
-    return spark.read.parquet(out).select("area", "venue_id", "dataset_id", "name", "type_object", "district", "seats_count")
+    return changes.write_partitioned(subsets, out, ["area"]).select("area", "venue_id", "dataset_id", "name", "type_object", "district", "seats_count")
 
 
 def project_points_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Projected points, written partitioned by area (null area in its own partition)."""
     out = work_dir(spark, "venue_project_points")
     points = project_points(read_venues(spark, base_dir), read_district_map(spark, base_dir))
-    changes.write_partitioned(points, out, ["area"])
-    return spark.read.parquet(out).select("venue_id", "dataset_id", "area", "easting", "northing")
+    return changes.write_partitioned(points, out, ["area"]).select("venue_id", "dataset_id", "area", "easting", "northing")
 
 
 def map_layers_job(spark: SparkSession, base_dir: str) -> DataFrame:
