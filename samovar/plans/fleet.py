@@ -532,12 +532,14 @@ def add_prediction_cost(order: DataFrame, tariff: DataFrame | None = None) -> Da
 
     Left empty by default.  Given the tariff table, it is filled with the
     estimated distance times the tariff's price per km, rounded half up to
-    cents; orders without a known tariff stay null.
+    cents; orders without a known tariff or a positive distance stay null,
+    and so does a cost the column has no room for.
     """
     if tariff is None:
         return changes.add_column(order, "prediction_cost", COST_TYPE)
     prices = bounded_broadcast(tariff.select(F.col("id").alias("_tid"), F.col("price").alias("_price")))
-    predicted = F.round(F.col("estimated_route_length") * F.col("_price"), 2).try_cast(COST_TYPE)
+    distance = F.when(F.col("estimated_route_length") > 0, F.col("estimated_route_length"))
+    predicted = F.round(distance * F.col("_price"), 2).try_cast(COST_TYPE)
     return order.join(prices, F.col("tariff_id") == F.col("_tid"), "left").select(
         *order.columns, predicted.alias("prediction_cost")
     )
@@ -762,6 +764,26 @@ def add_prediction_cost_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/taxi_order")
 
 
+def unpredicted_orders(filled: DataFrame) -> DataFrame:
+    """(id, reason) of orders left without a predicted cost."""
+    reason = (
+        F.when(F.col("tariff_id").isNull(), F.lit("null_tariff"))
+        .when(F.coalesce(F.col("estimated_route_length") <= 0, F.lit(True)), F.lit("no_distance"))
+        .otherwise(F.lit("unknown_tariff_or_overflow"))
+    )
+    return filled.where(F.col("prediction_cost").isNull()).select("id", reason.alias("reason"))
+
+
+def fill_prediction_cost_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted cost of every order; writes the new order table, and the orders without a prediction beside it."""
+    out = work_dir(spark, "fleet_fill_prediction_cost")
+    t = read_fleet(spark, base_dir)
+    changes.write_table(add_prediction_cost(t["taxi_order"], t["taxi_tariff"]), f"{out}/taxi_order")
+    filled = spark.read.parquet(f"{out}/taxi_order")
+    changes.write_table(unpredicted_orders(filled), f"{out}/unpredicted")
+    return filled.select("id", "prediction_cost")
+
+
 def driver_earnings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Priced rides and total per driver id."""
     return driver_earnings(read_fleet(spark, base_dir))

@@ -25,6 +25,7 @@ from samovar.operators import changes, stats
 from samovar.operators.joins import bounded_broadcast
 from samovar.session import work_dir
 from samovar.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from samovar.sources.geojson import MULTIPOLYGON, read_geometry
 from samovar.sources.tables import SCHEMAS, read_table
 
 CHAIN, INDEPENDENT = "да", "нет"
@@ -296,7 +297,7 @@ def project_points(venue: DataFrame, district_map: DataFrame, zone: int = MAP_UT
     )
 
 
-def map_layers(points: DataFrame) -> DataFrame:
+def map_frames(points: DataFrame) -> DataFrame:
     """Map frames of the projected points: citywide and one per area.
 
     Per layer: points, points with coordinates, extent (min/max easting and
@@ -321,20 +322,37 @@ def map_layers(points: DataFrame) -> DataFrame:
     return framed.groupBy("layer", "area").agg(*measures)
 
 
-def district_layer(districts: DataFrame, district_map: DataFrame, zone: int = MAP_UTM_ZONE) -> DataFrame:
-    """District polygons in UTM metres with their area, for the map layers.
+def district_polygons(polygons: DataFrame, district_map: DataFrame, zone: int = MAP_UTM_ZONE) -> DataFrame:
+    """Each district of the city map with its area and its polygons in UTM metres.
 
-    ``districts`` is a ``geojson_scan`` result (name, geometry_type,
-    geometry).  Names are cleaned like venue districts and looked up in the
-    district map; polygons of unmapped districts keep a null area.
+    ``polygons`` holds each district's geometry as GeoJSON text.  Districts
+    the map of areas lacks have a null area, unreadable geometries null
+    polygons; heights are dropped.
     """
-    lookup = bounded_broadcast(district_map.select(F.col("district").alias("_district"), "area"))
-    named = districts.select(clean_district(F.col("name")).alias("district"), "geometry")
-    return named.join(lookup, F.col("district") == F.col("_district"), "left").select(
-        "district", "area", reproject_multipolygon(F.col("geometry"), zone).alias("geometry")
+    named = polygons.select(F.col("district").alias("raw_district"), "district", read_geometry(F.col("geometry")).alias("_geometry"))
+    return assign_area(named, district_map).select(
+        "raw_district", "district", "area", "area_short", reproject_multipolygon(F.col("_geometry"), zone).alias("polygons")
     )
 
 
+def map_layers(points: DataFrame, districts: DataFrame) -> DataFrame:
+    """What to draw on each map: the ``city`` layer with everything, and a layer per area.
+
+    A venue is a ``point`` with easting and northing, a district a
+    ``polygon`` with its polygons.  Features without a position are left
+    out; those without a mapped area are in the city layer only.
+    """
+    venue = points.where(F.col("easting").isNotNull()).select(
+        F.lit("point").alias("kind"), F.col("venue_id").alias("name"), "area", "easting", "northing", F.lit(None).cast(MULTIPOLYGON).alias("polygons")
+    )
+    district = districts.where(F.col("polygons").isNotNull()).select(
+        F.lit("polygon").alias("kind"), F.col("district").alias("name"), "area",
+        F.lit(None).cast("double").alias("easting"), F.lit(None).cast("double").alias("northing"), "polygons",
+    )
+    layers = F.array_compact(F.array(F.lit("city"), F.when(F.col("area").isNotNull(), F.lit("area"))))
+    return venue.union(district).select(F.explode(layers).alias("layer"), "*")
+
+
 # --------------------------------------------------------------------------
 # Snapshots and files
 
@@ -451,9 +469,20 @@ def project_points_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes.write_partitioned(points, out, ["area"]).select("venue_id", "dataset_id", "area", "easting", "northing")
 
 
+def map_frames_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number, extent and centre of the projected venue points, citywide and per area."""
+    return map_frames(project_points(read_venues(spark, base_dir), read_district_map(spark, base_dir)))
+
+
+def district_layer_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """District polygons in UTM metres, each with its mapped area."""
+    return district_polygons(read_table(spark, base_dir, "district_polygon"), read_district_map(spark, base_dir))
+
+
 def map_layers_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Map frames of the projected venue points, citywide and per area."""
-    return map_layers(project_points(read_venues(spark, base_dir), read_district_map(spark, base_dir)))
+    """Projected venue points and district polygons, citywide and per area."""
+    points = project_points(read_venues(spark, base_dir), read_district_map(spark, base_dir))
+    return map_layers(points, district_layer_job(spark, base_dir))
 
 
 def csv_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -47,6 +47,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("latitude_wgs84", _S), ("seats_count", _I), ("geo_data", _S),
     ),
     "district_area": _schema(("district", _S), ("area", _S), ("area_short", _S)),
+    "district_polygon": _schema(("district", _S), ("geometry", _S)),
     # Receipt e-mails, as a binary-file listing gives them.
     "receipt_mail": _schema(
         ("path", _S), ("modification_time", T.TimestampType()), ("length", _L), ("content", T.BinaryType())

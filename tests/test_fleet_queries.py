@@ -25,6 +25,7 @@ JOBS = {
     "fleet_raise_top_tariff_by_revenue": fleet.raise_top_tariff_by_revenue_job,
     "fleet_min_distance_rule": fleet.min_distance_rule_job,
     "fleet_add_prediction_cost": fleet.add_prediction_cost_job,
+    "fleet_fill_prediction_cost": fleet.fill_prediction_cost_job,
     "fleet_driver_earnings": fleet.driver_earnings_job,
     "fleet_revenue_by_tariff": fleet.revenue_by_tariff_job,
     "fleet_monthly_class_revenue": fleet.monthly_class_revenue_job,
