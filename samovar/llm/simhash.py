@@ -89,30 +89,21 @@ def close_links(prints: DataFrame, distance: int, tile_rows: int = TILE_ROWS) ->
     pair of close population counts is compared; of the links that two tiles
     have between them, those that hold each group together are returned.
     """
-    spark = prints.sparkSession
     prints = prints.withColumn("ones", F.bit_count("print").cast("int"))
     # At most 65 population counts, so these rows fit anywhere.
     sizes = {r.ones: -(-r["count"] // tile_rows) for r in prints.groupBy("ones").count().collect()}
-    prints = prints.withColumn("tiles", _lookup(sizes, F.col("ones")))
-    prints = prints.withColumn("tile", F.pmod(F.xxhash64("print"), F.col("tiles")).cast("int"))
-    meets = [
-        (ones, other, n, m)
-        for ones in sizes
-        for other in range(ones, ones + distance + 1)
-        if other in sizes
-        for n in range(sizes[ones])
-        for m in range(n if other == ones else 0, sizes[other])
-    ]
-    rows = [(a, n, k, 2 if (a, n) == (b, m) else 0) for k, (a, b, n, m) in enumerate(meets)]
-    rows += [(b, m, k, 1) for k, (a, b, n, m) in enumerate(meets) if (a, n) != (b, m)]
-    plan = spark.createDataFrame(rows, "ones int, tile int, meeting long, side int") if rows else None
-    if plan is None:
-        return spark.createDataFrame([], "a long, b long")
-    return prints.join(plan, ["ones", "tile"]).select("meeting", "side", "print").groupBy("meeting").applyInArrow(_compare(distance), "a long, b long")
-
-
-def _lookup(values: dict, key):
-    return F.element_at(F.create_map(*[F.lit(x) for kv in values.items() for x in kv]), key) if values else F.lit(1)
+    if not sizes:
+        return prints.select(F.col("print").alias("a"), F.col("print").alias("b"))
+    tiles = F.create_map(*[F.lit(x) for kv in sizes.items() for x in kv])
+    number = lambda ones, tile: F.shiftleft(ones.cast("long"), 32) + tile  # of a tile among all
+    own = number(F.col("ones"), F.pmod(F.xxhash64("print"), tiles[F.col("ones")]))
+    close = F.filter(F.map_keys(tiles), lambda ones: F.abs(ones - F.col("ones")) <= distance)
+    others = F.flatten(F.transform(close, lambda ones: F.transform(F.sequence(F.lit(0), tiles[ones] - 1), lambda tile: number(ones, tile))))
+    met = prints.select("print", own.alias("own"), F.explode(others).alias("other")).select(
+        F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "print",
+        F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"),
+    )
+    return met.groupBy("low", "high").applyInArrow(_compare(distance), "a long, b long")
 
 
 def simhash_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3) -> DataFrame:

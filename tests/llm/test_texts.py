@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from samovar.llm.groups import connected
 from samovar.llm.language import identify_language
 from samovar.llm.mixing import mix_sources
 from samovar.llm.packing import END_OF_TEXT, default_tokenizer, pack_block, pack_documents
 from samovar.llm.selection import cross_entropy_difference
-from samovar.llm.simhash import fingerprint, simhash_groups
+from samovar.llm.simhash import close_links, fingerprint, simhash_groups
 from samovar.llm.substrings import remove_repeats
 from samovar.llm.tokens import word_encoder
 from samovar.llm.toxicity import score_toxicity
@@ -166,3 +167,18 @@ def test_empty_tables(empty, spark):
         cross_entropy_difference(empty, labels),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_fingerprints_of_all_tiles_meet(spark):
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 1 << 62, 60)
+    prints = np.unique(np.concatenate([base, base ^ 1, base ^ 6, base ^ (1 << 40 | 1 << 30 | 1 << 20), base ^ 0b11110000]))
+    roots = {r.node: r.root for r in connected(close_links(spark.createDataFrame([(int(p),) for p in prints], "print long"), 3, tile_rows=7)).collect()}
+    lowest = prints.copy()
+    while True:
+        near = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 3
+        after = np.where(near, lowest[None, :], np.iinfo(np.int64).max).min(1)
+        if (after == lowest).all():
+            break
+        lowest = after
+    assert [roots.get(int(p), int(p)) for p in prints] == lowest.tolist()
