@@ -162,18 +162,23 @@ def write_tables(tables: dict[str, DataFrame], base: str, max_parallel: int = 4)
 MANIFEST_SCHEMA = "table_name string, path string, rows bigint"
 
 
+def read_if_present(spark: SparkSession, kind: str, path: str, schema: str) -> DataFrame | None:
+    """The files at ``path``, or None if there are none; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).format(kind).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def published_manifest(spark: SparkSession, root: str, snapshot_id: str) -> DataFrame | None:
     """The manifest of snapshot ``snapshot_id`` if it was published, else None.
 
     A manifest folder appears only when its write job commits, so its
     presence means every table of the snapshot was written before.
     """
-    try:
-        manifest = spark.read.schema(MANIFEST_SCHEMA).json(f"{root}/manifests/{snapshot_id}")
-        manifest.limit(1).collect()
-    except AnalysisException:
-        return None
-    return manifest
+    return read_if_present(spark, "json", f"{root}/manifests/{snapshot_id}/*.json", MANIFEST_SCHEMA)
 
 
 def publish_snapshot(

@@ -96,7 +96,11 @@ def price_rides(payment: DataFrame, order: DataFrame, tariff: DataFrame) -> tupl
     every payment that can be priced; the stored cost is replaced.
     Rejects: id, reason for the others.
     """
-    priced = priced_payments(payment, order, tariff)
+    return split_priced(priced_payments(payment, order, tariff))
+
+
+def split_priced(priced: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Payments with a priced cost, and (id, reason) of the others."""
     ok = priced.where(F.col("reason").isNull()).select(
         "id", "order_id", "actual_route_length", "tariff_id", "price", F.col("cost").cast(COST_TYPE).alias("cost")
     )
@@ -404,6 +408,7 @@ def orphan_references(t: dict[str, DataFrame]) -> DataFrame:
 
 
 MIN_DISTANCE_KM = Decimal("2.00")
+RULE_SCHEMA = "name string, table_name string, predicate string"
 
 
 def min_distance_violations(order: DataFrame, min_km: Decimal = MIN_DISTANCE_KM) -> tuple[bool, DataFrame]:
@@ -428,7 +433,7 @@ def record_rule(spark: SparkSession, rules_dir: str, order: DataFrame, name: str
     if accepted:
         spark.createDataFrame(
             [(name, "taxi_order", f"estimated_route_length > {MIN_DISTANCE_KM}")],
-            "name string, table_name string, predicate string",
+            RULE_SCHEMA,
         ).write.mode("overwrite").json(f"{rules_dir}/{name}")
     return bad
 
@@ -476,7 +481,8 @@ def prune_unused_types(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
         .select(F.col("brand_class").alias("_type")).distinct()
     )
     types = t["taxi_car_type"]
-    deleted_ids = types.join(used_types, F.col("id") == F.col("_type"), "left_anti").select("id")
+    # Found once: every changed table is cut by these ids, and finding them reads all orders.
+    deleted_ids = cut_lineage(types.join(used_types, F.col("id") == F.col("_type"), "left_anti").select("id"))
     changed = changes.cascade_delete(t, "taxi_car_type", deleted_ids, FLEET_KEYS)
     return {"deleted": deleted_ids, "taxi_car_type": changed["taxi_car_type"], "taxi_car": changed["taxi_car"]}
 
@@ -487,10 +493,9 @@ def prune_unused_cars(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     Returns {"deleted": (id), "taxi_car": survivors, "taxi_assignment":
     survivors}; car types are untouched.
     """
-    used = _used_cars(t)
     cars = t["taxi_car"]
-    deleted_ids = cars.join(used, F.col("id") == F.col("_car"), "left_anti").select("id")
-    kept_cars = cars.join(used, F.col("id") == F.col("_car"), "left_semi")
+    deleted_ids = cut_lineage(cars.join(_used_cars(t), F.col("id") == F.col("_car"), "left_anti").select("id"))
+    kept_cars, _ = changes.delete_returning(cars, deleted_ids, "id")
     assignments, _ = changes.delete_returning(t["taxi_assignment"], deleted_ids, "auto_id", "id")
     return {"deleted": deleted_ids, "taxi_car": kept_cars, "taxi_assignment": assignments}
 
@@ -550,31 +555,113 @@ def prepare_new_orders(existing: DataFrame, batch: DataFrame, as_of: dt.date = D
 
     Ids run from max(existing id) + 1 without gaps; an omitted date column
     takes ``as_of`` while an explicit null stays null (and is then a
-    not_null violation).
+    not_null violation).  Columns that orders lack follow the order's own.
     """
     filled = changes.apply_defaults(batch, {"date_order": F.lit(as_of)})
     start = existing.select(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
-    with_ids = changes.assign_ids(filled.select(*[c for c in ORDER_COLUMNS if c != "id"]), start)
-    return with_ids.select(*ORDER_COLUMNS)
+    return changes.assign_ids(filled, start).select(*ORDER_COLUMNS, *[c for c in batch.columns if c not in ORDER_COLUMNS])
+
+
+def recorded_rules(spark: SparkSession, rules_dir: str, table: str) -> dict[str, str]:
+    """Name and predicate of every rule recorded for ``table``; there are a handful."""
+    rules = changes.read_if_present(spark, "json", f"{rules_dir}/*", RULE_SCHEMA)
+    return {} if rules is None else {r.name: r.predicate for r in rules.where(F.col("table_name") == table).collect()}
 
 
-def append_orders(spark: SparkSession, order_path: str, batches: list[DataFrame], as_of: dt.date = DEFAULT_AS_OF):
+def append_orders(
+    spark: SparkSession, order_path: str, batches: list[DataFrame], as_of: dt.date = DEFAULT_AS_OF, rules_dir: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
     """Append batches of new orders to the order table at ``order_path``.
 
     Batches are appended one after another, each numbered after the
-    current maximum.  Returns (appended rows, their violations).  The
-    violations cover the row rules of orders (not_null, positive, width);
-    references are checked by ``load_validate`` over the whole table.
+    current maximum.  Rows that break a rule recorded in ``rules_dir`` are
+    refused: they get no id and don't reach the table (as with any
+    constraint, a null passes).  Returns (appended rows, refused rows with the
+    ``broken`` rules' names); columns that orders lack are returned, not stored.
     """
-    appended = []
+    rules = recorded_rules(spark, rules_dir, "taxi_order") if rules_dir else {}
+    broken = F.array_compact(F.array(*[F.when(~F.expr(predicate), F.lit(name)) for name, predicate in sorted(rules.items())]))
+    appended, refused = [], []
     for batch in batches:
-        existing = spark.read.parquet(order_path)
-        new_rows = prepare_new_orders(existing, batch, as_of).checkpoint(eager=True)
-        new_rows.write.mode("append").parquet(order_path)
+        checked = batch.withColumn("broken", broken.cast("array<string>"))
+        accepted = checked.where(F.size("broken") == 0).drop("broken")
+        new_rows = cut_lineage(prepare_new_orders(spark.read.parquet(order_path), accepted, as_of))
+        new_rows.select(*ORDER_COLUMNS).write.mode("append").parquet(order_path)
         appended.append(new_rows)
-    rows = quality.union_all(appended)
-    violations = quality.row_rule_violations(rows, "taxi_order", _order_row_rules())
-    return rows, violations
+        refused.append(changes.apply_defaults(checked.where(F.size("broken") > 0), {"date_order": F.lit(as_of)}))
+    return quality.union_all(appended), quality.union_all(refused)
+
+
+def order_violations(rows: DataFrame, assignment: DataFrame, tariff: DataFrame) -> DataFrame:
+    """``rows`` of orders with ``violations``: names of the integrity rules each breaks, in alphabetical order."""
+    known = lambda parent, key, flag: parent.select(F.col("id").alias(key)).distinct().withColumn(flag, F.lit(True))
+    linked = (
+        rows.join(known(assignment, "_aid", "_assigned"), F.col("driver_car_id") == F.col("_aid"), "left")
+        .join(bounded_broadcast(known(tariff, "_tid", "_priced")), F.col("tariff_id") == F.col("_tid"), "left")
+    )
+    dangling = (F.col("driver_car_id").isNotNull() & F.col("_assigned").isNull()) | (F.col("tariff_id").isNotNull() & F.col("_priced").isNull())
+    flags = [F.when(F.coalesce(breaks, F.lit(False)), F.lit(rule)) for rule, breaks in [("foreign_key", dangling), *_order_row_rules()]]
+    return linked.select(*rows.columns, F.sort_array(F.array_distinct(F.array_compact(F.array(*flags)))).alias("violations"))
+
+
+def enforce_min_distance(spark: SparkSession, order: DataFrame, out: str) -> DataFrame:
+    """Put the minimum distance into force for the orders stored under ``out``.
+
+    Orders that break it are set aside in ``out/set_aside``, the others
+    become the order table ``out/taxi_order``, and the rule is recorded in
+    ``out/rules``, which later appends obey.  Returns the rows set aside.
+    """
+    short = F.coalesce(~(F.col("estimated_route_length") > F.lit(MIN_DISTANCE_KM)), F.lit(False))
+    changes.write_tables({"set_aside": order.where(short), "taxi_order": order.where(~short)}, out)
+    record_rule(spark, f"{out}/rules", spark.read.parquet(f"{out}/taxi_order"))
+    return spark.read.parquet(f"{out}/set_aside")
+
+
+# --------------------------------------------------------------------------
+# Maintenance
+
+
+def publish_changes(spark: SparkSession, t: dict[str, DataFrame], root: str, snapshot_id: str) -> DataFrame:
+    """One maintenance run: prune, raise the top tariff, add the predicted cost, publish all of it.
+
+    Cars no order used go with their assignments, then the types that no
+    remaining car has; the top tariff's price rises; orders get an empty
+    predicted cost.  The five tables are written under
+    ``root/snapshots/<snapshot_id>`` and published by one manifest;
+    ``published_tables`` finds the latest.  Returns per table its rows before
+    and after, the rows updated, and its location.
+    """
+    manifest = changes.published_manifest(spark, root, snapshot_id)
+    if manifest is None:
+        pruned = prune_unused_cars(t)
+        used_types = pruned["taxi_car"].where(F.col("brand_class").isNotNull()).select(F.col("brand_class").alias("_type")).distinct()
+        manifest = changes.publish_snapshot(spark, root, snapshot_id, {
+            "taxi_car": pruned["taxi_car"],
+            "taxi_car_type": t["taxi_car_type"].join(used_types, F.col("id") == F.col("_type"), "left_semi"),
+            "taxi_assignment": pruned["taxi_assignment"],
+            "taxi_tariff": raise_top_tariff(t),
+            "taxi_order": add_prediction_cost(t["taxi_order"]),
+        })
+    before = quality.union_all([
+        t[name].agg(F.count(F.lit(1)).alias("rows_before")).withColumn("table_name", F.lit(name))
+        for name in ("taxi_car", "taxi_car_type", "taxi_assignment", "taxi_tariff", "taxi_order")
+    ])
+    ordered = t["taxi_order"].join(bounded_broadcast(t["taxi_tariff"].select(F.col("id").alias("_tid"))), F.col("tariff_id") == F.col("_tid"), "left_semi")
+    updated = F.lit(0 if ordered.isEmpty() else 1)
+    return before.join(manifest, "table_name").select(
+        "table_name", "rows_before", F.col("rows").alias("rows_after"),
+        F.when(F.col("table_name") == "taxi_tariff", updated).otherwise(0).cast("bigint").alias("rows_updated"), F.col("path").alias("location"),
+    )
+
+
+def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables of the latest published maintenance run under ``root``, by name; none before the first."""
+    manifests = changes.read_if_present(spark, "json", f"{root}/manifests/*", changes.MANIFEST_SCHEMA)
+    if manifests is None:
+        return {}
+    written = F.col("_metadata.file_modification_time")
+    latest = manifests.groupBy("table_name").agg(F.max_by("path", F.struct(written, "path")).alias("path"))
+    return {r.table_name: spark.read.parquet(r.path) for r in latest.collect()}  # one row per table
 
 
 # --------------------------------------------------------------------------
@@ -613,28 +700,24 @@ def build_snapshot(
 
 
 def _write_snapshot(spark: SparkSession, t: dict[str, DataFrame], root: str, snapshot_id: str, as_of: dt.date) -> DataFrame:
-    violations = load_validate(t, as_of)
-    priced = priced_payments(t["taxi_payment"], t["taxi_order"], t["taxi_tariff"])
+    # Payments meet orders once; quarantine and kept payments are both cut from the result.
+    base = f"{root}/snapshots/{snapshot_id}"
+    changes.write_table(priced_payments(t["taxi_payment"], t["taxi_order"], t["taxi_tariff"]), f"{base}/_priced")
+    priced = spark.read.parquet(f"{base}/_priced")
     unpriced = priced.where(F.col("reason").isNotNull()).select(
         F.lit("taxi_payment").alias("table_name"), F.col("reason").alias("rule"), F.col("id").alias("row_id")
     )
-    quarantine = violations.unionByName(unpriced).groupBy("table_name", "row_id").agg(
+    quarantine = load_validate(t, as_of).unionByName(unpriced).groupBy("table_name", "row_id").agg(
         F.array_sort(F.collect_set("rule")).alias("rules")
     )
     # Materialize the quarantine once: every kept table is filtered by it.
-    qpath = f"{root}/snapshots/{snapshot_id}/_quarantine"
-    changes.write_table(quarantine, qpath)
-    quarantine = spark.read.parquet(qpath)
+    changes.write_table(quarantine, f"{base}/_quarantine")
+    quarantine = spark.read.parquet(f"{base}/_quarantine")
+    rows = t | {"taxi_payment": priced.select("id", "order_id", "actual_route_length", F.col("cost").try_cast(COST_TYPE).alias("cost"))}
     kept = {}
     for name in FLEET_TABLES:
         bad = quarantine.where(F.col("table_name") == name).select(F.col("row_id").alias("_bad"))
-        survivors = t[name].join(bad, F.col("id") == F.col("_bad"), "left_anti")
-        if name == "taxi_payment":
-            costs = priced.where(F.col("reason").isNull()).select(F.col("id").alias("_pid"), F.col("cost").cast(COST_TYPE).alias("_cost"))
-            survivors = survivors.join(costs, F.col("id") == F.col("_pid"), "inner").select(
-                "id", "order_id", "actual_route_length", F.col("_cost").alias("cost")
-            )
-        kept[name] = survivors
+        kept[name] = rows[name].join(bad, F.col("id") == F.col("_bad"), "left_anti")
     return changes.publish_snapshot(spark, root, snapshot_id, kept)
 
 
@@ -660,10 +743,10 @@ def _snapshot_id(spark: SparkSession, base_dir: str, *parts: object) -> str:
 def price_rides_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reprice every payment; write the repriced snapshot and the rejects."""
     t = read_fleet(spark, base_dir)
-    ok, rejects = price_rides(t["taxi_payment"], t["taxi_order"], t["taxi_tariff"])
     out = work_dir(spark, "fleet_price_rides")
-    changes.write_table(rejects, f"{out}/payment_rejects")
-    changes.write_table(ok, f"{out}/taxi_payment")
+    changes.write_table(priced_payments(t["taxi_payment"], t["taxi_order"], t["taxi_tariff"]), f"{out}/priced")
+    ok, rejects = split_priced(spark.read.parquet(f"{out}/priced"))
+    changes.write_tables({"payment_rejects": rejects, "taxi_payment": ok}, out)
     return spark.read.parquet(f"{out}/taxi_payment")
 
 
@@ -808,3 +891,9 @@ def build_snapshot_job(spark: SparkSession, base_dir: str, as_of: dt.date = DEFA
     """Whole load: validate, quarantine, reprice and publish a snapshot."""
     root = f"{checkpoint_root(spark)}/samovar/fleet_snapshots"
     return build_snapshot(spark, read_fleet(spark, base_dir), root, _snapshot_id(spark, base_dir, as_of), as_of)
+
+
+def publish_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prune cars and types, raise the top tariff, add the predicted cost; publish the five tables together."""
+    root = f"{checkpoint_root(spark)}/samovar/fleet_changes"
+    return publish_changes(spark, read_fleet(spark, base_dir), root, _snapshot_id(spark, base_dir))

@@ -19,11 +19,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from samovar.functions.geo import make_point, parse_coordinate, reproject_multipolygon, utm_projection
-from samovar.functions.text import BRAND_RULES, canonicalize, clean_district
+from samovar.functions.geo import edges_area, inside_edges, make_point, parse_coordinate, reproject_multipolygon, utm_projection
+from samovar.functions.text import BRAND_RULES, canonicalize, clean_district, spelling_key
 from samovar.operators import changes, stats
 from samovar.operators.joins import bounded_broadcast
-from samovar.session import work_dir
+from samovar.session import cut_lineage, ship_package, work_dir
 from samovar.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from samovar.sources.geojson import MULTIPOLYGON, read_geometry
 from samovar.sources.tables import SCHEMAS, read_table
@@ -37,7 +37,7 @@ CHOSEN_AREAS = (
     "Лесной административный округ",
     "Речной административный округ",
     "Посёлковый административный округ",
-    "Старый административный округ",
+    "Луговой административный округ",
 )
 TOP_K = 50
 SEAT_BINS = 50
@@ -112,6 +112,19 @@ def brand_rewrites(venue: DataFrame, rules=BRAND_RULES) -> DataFrame:
     )
 
 
+def brand_variants(venue: DataFrame) -> DataFrame:
+    """Raw names that differ from another only in spelling, with their row counts and the commonest spelling.
+
+    Spellings are compared without case, accents and anything but letters
+    and digits, "&" read as the word it stands for.  Ties go to the first
+    name in code-point order.
+    """
+    names = venue.where(F.col("name").isNotNull()).groupBy(F.col("name").alias("raw_name")).agg(F.count(F.lit(1)).alias("rows"))
+    keyed = cut_lineage(names.withColumn("_key", spelling_key(F.col("raw_name"))).where(F.col("_key") != ""))
+    best = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_names"), F.min(F.struct(-F.col("rows"), "raw_name")).alias("_best"))
+    return keyed.join(best.where(F.col("_names") > 1), "_key").select("raw_name", "rows", F.col("_best.raw_name").alias("suggested"))
+
+
 def profile_columns(venue: DataFrame) -> DataFrame:
     """Each column's type, non-null count and the table's row count, in one scan."""
     cols = venue.columns
@@ -353,6 +366,72 @@ def map_layers(points: DataFrame, districts: DataFrame) -> DataFrame:
     return venue.union(district).select(F.explode(layers).alias("layer"), "*")
 
 
+DENSITY_GRID = 64  # cells along each side of the city map
+
+
+def district_density(venue: DataFrame, polygons: DataFrame) -> DataFrame:
+    """Distinct venues inside each district's polygons, its area, and venues per square kilometre.
+
+    Where a venue lies counts, not the district it states; venues without
+    readable coordinates count nowhere.  A grid over the map limits which
+    polygons a venue is tested against.  Districts without a readable
+    geometry have nulls.
+    """
+    shapes = cut_lineage(polygons.select(
+        F.col("district").alias("raw_district"), F.xxhash64("district", "geometry").alias("shape"), read_geometry(F.col("geometry")).alias("geometry")
+    ))
+    edge = lambda ring: F.transform(F.sequence(F.lit(1), F.size(ring) - 1), lambda i: F.struct(
+        ring[i - 1][0].alias("x1"), ring[i - 1][1].alias("y1"), ring[i][0].alias("x2"), ring[i][1].alias("y2")))
+    rings = lambda polygon: F.transform(F.filter(polygon, lambda ring: F.size(ring) > 1), edge)
+    parts = shapes.where(F.col("geometry").isNotNull()).dropDuplicates(["shape"]).select("shape", F.posexplode("geometry").alias("part", "polygon"))
+    parts = parts.select("shape", "part", rings(F.col("polygon")).alias("rings")).where(F.size("rings") > 0)
+    corners = F.flatten(F.col("rings"))
+    low = lambda axis: F.array_min(F.transform(corners, lambda e: F.least(e[f"{axis}1"], e[f"{axis}2"])))
+    high = lambda axis: F.array_max(F.transform(corners, lambda e: F.greatest(e[f"{axis}1"], e[f"{axis}2"])))
+    parts = cut_lineage(parts.select("*", low("x").alias("x1"), high("x").alias("x2"), low("y").alias("y1"), high("y").alias("y2")))
+    frame = parts.agg(F.min("x1"), F.max("x2"), F.min("y1"), F.max("y2")).first()
+    left, right, bottom, top = frame if frame[0] is not None else (0.0, 1.0, 0.0, 1.0)
+    column = lambda x: F.floor((x - left) / ((right - left) or 1.0) * DENSITY_GRID)
+    row = lambda y: F.floor((y - bottom) / ((top - bottom) or 1.0) * DENSITY_GRID)
+    cells = parts.select("shape", "part", F.explode(F.sequence(column(F.col("x1")), column(F.col("x2")))).alias("column"), "y1", "y2")
+    cells = cells.select("shape", "part", "column", F.explode(F.sequence(row(F.col("y1")), row(F.col("y2")))).alias("row"))
+    points = venue.select("venue_id", parse_coordinate(F.col("longitude_wgs84")).alias("x"), parse_coordinate(F.col("latitude_wgs84")).alias("y"))
+    points = points.where(F.col("x").between(left, right) & F.col("y").between(bottom, top)).withColumn("column", column(F.col("x"))).withColumn("row", row(F.col("y")))
+    outlines = parts.select("shape", "part", corners.alias("edges"))
+    inside = points.join(bounded_broadcast(cells), ["column", "row"]).join(bounded_broadcast(outlines), ["shape", "part"]).where(inside_edges(F.col("x"), F.col("y"), F.col("edges")))
+    counts = inside.select("shape", "venue_id").distinct().groupBy("shape").agg(F.count(F.lit(1)).alias("found"))
+    # A polygon's first ring is its outline, the others are holes.
+    sizes = F.transform(F.col("rings"), lambda ring, i: F.when(i == 0, edges_area(ring)).otherwise(-edges_area(ring)))
+    areas = parts.groupBy("shape").agg((F.sum(F.aggregate(sizes, F.lit(0.0), lambda a, b: a + b)) / 1e6).alias("area_km2"))
+    venues = F.when(F.col("geometry").isNotNull(), F.coalesce("found", F.lit(0)))
+    return shapes.join(areas, "shape", "left").join(counts, "shape", "left").select(
+        "raw_district", venues.alias("venues"), "area_km2", F.try_divide(venues.cast("double"), F.col("area_km2")).alias("per_km2")
+    )
+
+
+# --------------------------------------------------------------------------
+# Register
+
+
+def build_register(venue: DataFrame, district_map: DataFrame, zone: int = MAP_UTM_ZONE) -> DataFrame:
+    """One clean row per venue with its area (null if unmapped), position and number of listings.
+
+    Of a venue's records the one of the lowest dataset counts.
+    ``stated_district`` is the district as that record states it.
+    """
+    fields = ["name", "type_object", "district", "is_net_object", "seats_count", "longitude_wgs84", "latitude_wgs84"]
+    # Copies within a dataset go first, so listings are counted without gathering them.
+    listed = venue.groupBy("venue_id", "dataset_id").agg(F.min(F.struct(*fields)).alias("_record"))
+    one = listed.groupBy("venue_id").agg(F.min(F.struct("dataset_id", "_record")).alias("_first"), F.count("dataset_id").alias("listings"))
+    flat = one.select("venue_id", "_first._record.*", "listings").withColumn("stated_district", F.col("district"))
+    placed = assign_area(flat, district_map).withColumn("_lon", parse_coordinate(F.col("longitude_wgs84"))).withColumn("_lat", parse_coordinate(F.col("latitude_wgs84")))
+    east, north = utm_projection(F.col("_lon"), F.col("_lat"), zone)
+    return placed.select(
+        "venue_id", canonicalize(F.col("name")).alias("name"), "type_object", "area", "district", "is_net_object", "seats_count",
+        east.alias("easting"), north.alias("northing"), "listings", "stated_district",
+    )
+
+
 # --------------------------------------------------------------------------
 # Snapshots and files
 
@@ -485,6 +564,26 @@ def map_layers_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return map_layers(points, district_layer_job(spark, base_dir))
 
 
+def district_density_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Venues per square kilometre of every district on the map."""
+    return district_density(read_venues(spark, base_dir), read_table(spark, base_dir, "district_polygon"))
+
+
+def brand_variants_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Names that are probably one brand written differently."""
+    ship_package(spark)
+    return brand_variants(read_venues(spark, base_dir))
+
+
+def build_register_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The venue register, stored by area; venues without an area are set aside with the district they state."""
+    out = work_dir(spark, "venue_register")
+    changes.write_table(build_register(read_venues(spark, base_dir), read_district_map(spark, base_dir)), f"{out}/all")
+    every = spark.read.parquet(f"{out}/all")
+    changes.write_table(every.where(F.col("area").isNull()).select("venue_id", "stated_district"), f"{out}/without_area")
+    return changes.write_partitioned(every.where(F.col("area").isNotNull()).drop("stated_district"), f"{out}/register", ["area"])
+
+
 def csv_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Round trip of the venue records through a CSV folder."""
     return csv_snapshot(read_venues(spark, base_dir), f"{work_dir(spark, 'venue_csv_snapshot')}/venue_csv")
