@@ -16,7 +16,6 @@ the unlanded DataFrame calls the portal again.
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from samovar.session import ship_package
+from samovar.sources.files import read_file
 
 PAGE_SIZE = 1000
 
@@ -65,12 +65,10 @@ class SavedPages:
     folder: str
 
     def count(self, dataset_id: int) -> int:
-        with open(os.path.join(self.folder, str(dataset_id), "count"), encoding="utf-8") as fh:
-            return int(fh.read().strip())
+        return int(read_file(f"{self.folder}/{dataset_id}/count"))
 
     def page(self, dataset_id: int, skip: int, top: int) -> str:
-        with open(os.path.join(self.folder, str(dataset_id), f"{skip}.json"), encoding="utf-8") as fh:
-            records = json.load(fh)
+        records = json.loads(read_file(f"{self.folder}/{dataset_id}/{skip}.json"))
         return json.dumps(records[:top], ensure_ascii=False)
 
 

@@ -1,7 +1,11 @@
-"""CSV dialects that read back exactly what they wrote."""
+"""CSV dialects that read back exactly what they wrote, and single files on any storage."""
 
 from __future__ import annotations
 
+import posixpath
+
+from pyarrow.fs import FileSystem
+
 # Comma-separated, header row, fields quoted with '"' and inner quotes
 # doubled; leading and trailing white space kept.  A null is written as an
 # empty unquoted field and an empty string as "" so the two stay apart.
@@ -32,3 +36,18 @@ CSV_READ_OPTIONS = {
 def csv_options(sep: str, write: bool) -> dict[str, str]:
     """The dialect above with another field separator."""
     return {**(CSV_WRITE_OPTIONS if write else CSV_READ_OPTIONS), "sep": sep}
+
+
+def read_file(path: str) -> bytes:
+    """The content of one file, given by a plain absolute path or a URI."""
+    store, place = FileSystem.from_uri(path)
+    with store.open_input_stream(place) as stream:
+        return stream.read()
+
+
+def write_file(path: str, content: bytes) -> None:
+    """Write one file, given by a plain absolute path or a URI, and the folders above it."""
+    store, place = FileSystem.from_uri(path)
+    store.create_dir(posixpath.dirname(place))
+    with store.open_output_stream(place) as stream:
+        stream.write(content)
