@@ -217,3 +217,19 @@ def test_prediction_cost_empty_or_filled(spark):
     assert [r.prediction_cost for r in fleet.add_prediction_cost(order).collect()] == [None] * 3
     filled = {r.id: r.prediction_cost for r in fleet.add_prediction_cost(order, tariff).collect()}
     assert filled == {1: Decimal("1575.11"), 2: None, 3: None}
+
+
+def test_recode_replaces_whole_values(spark):
+    from samovar.functions.text import recode
+
+    df = spark.createDataFrame([("a",), ("ab",), (None,)], "x string")
+    assert [r[0] for r in df.select(recode(F.col("x"), {"a": "b", "b": "c"})).collect()] == ["b", "ab", None]
+
+
+def test_create_table_keeps_an_existing_one(spark, scratch_dir):
+    from samovar.sources.tables import SCHEMAS, create_table
+
+    for _ in range(2):
+        create_table(spark, "tariff_copy", SCHEMAS["taxi_tariff"], f"{scratch_dir}/tariff")
+    assert spark.table("tariff_copy").columns == SCHEMAS["taxi_tariff"].names
+    assert spark.table("tariff_copy").isEmpty()
