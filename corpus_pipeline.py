@@ -31,10 +31,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id; of a repeated row one."""
+    """Of each group of near-duplicates one document, with the smallest id."""
     _ready(spark)
     first = simhash_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return first.dropDuplicates(["doc_id", "fingerprint"]).select(*docs.columns)
+    return first.dropDuplicates(["group_id"]).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -75,8 +75,8 @@ def _state(edges: DataFrame) -> tuple:
 
 
 def lowest_in_group(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """For each ``node`` the smallest ``low`` among all nodes its links lead to, itself included."""
+    """For each ``node`` the smallest ``low`` among all nodes its links lead to, itself included, and their ``root``."""
     roots = connected(links)
     members = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = members.groupBy("root").agg(F.min("low").alias("lowest"))
-    return members.join(lowest, "root").select("node", "lowest")
+    return members.join(lowest, "root").select("node", "root", "lowest")

@@ -107,14 +107,15 @@ def close_links(prints: DataFrame, distance: int, tile_rows: int = TILE_ROWS) ->
 
 
 def simhash_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3) -> DataFrame:
-    """``docs`` with its ``fingerprint`` (hex) and ``component_id``, the smallest id reachable by links.
+    """``docs`` with its ``fingerprint`` (hex), ``component_id``, the smallest id reachable by links, and ``group_id``.
 
     Null and empty texts have fingerprint 0 and are linked like any other.
     Copies share a fingerprint and are compared once.  A null id is kept;
-    a group of nothing but null ids has a null ``component_id``.  Columns
-    named like the two new ones are replaced.
+    a group of nothing but null ids has a null ``component_id``.  Where ids
+    repeat, two groups may have the same smallest one; ``group_id`` tells
+    them apart.  Columns named like the new ones are replaced.
     """
-    docs = docs.drop("fingerprint", "component_id")
+    docs = docs.drop("fingerprint", "component_id", "group_id")
     keyed = docs.select("*", F.xxhash64(F.col(id).cast("string")).alias("_a"), F.xxhash64(F.col(text), F.lit("text")).alias("_b"))
     # Fingerprints take most of the time, so they are computed once and kept without the texts.
     prints = cut_lineage(
@@ -124,7 +125,7 @@ def simhash_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "text", s
     own = cut_lineage(prints.groupBy("node").agg(F.min("low").alias("low")))
     links = close_links(own.select(F.col("node").alias("print")), distance)
     groups = prints.drop("low").join(lowest_in_group(own, links), "node")
-    groups = groups.select("_a", "_b", F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint"), F.col("lowest").alias("component_id"))
+    groups = groups.select("_a", "_b", F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint"), F.col("lowest").alias("component_id"), F.col("root").alias("group_id"))
     return keyed.join(groups, ["_a", "_b"]).drop("_a", "_b")
 
 

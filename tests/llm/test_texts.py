@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from samovar.llm.groups import connected
 from samovar.llm.language import identify_language
 from samovar.llm.mixing import mix_sources
@@ -60,6 +61,16 @@ def test_close_fingerprints_are_grouped(docs, texts):
     assert Counter(map(tuple, got.collect())) == want
 
 
+def test_one_near_copy_stays_where_ids_repeat(spark):
+    words = [f"w{i * i % 977}" for i in range(600)]
+    apart = lambda other: (fingerprint(" ".join(words), 3) ^ fingerprint(" ".join(other), 3)).bit_count()
+    near = next(other for n in range(1, 99) if 0 < apart(other := [*words[:-n], "other"]) <= 3)
+    rows = [(5, " ".join(words)), (5, " ".join(near)), (5, "another text altogether"), (9, " ".join(words)), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:2]) for r in kept) == [(0, ""), (5, "an"), (5, "w0")]
+
+
 @pytest.mark.parametrize("text", [
     "Plain words, and more...", "don't 'tis l'eau", "Größe ÉTÉ naïve 12³ ½", "a\u0301 e\u0301", "ΣΑΣ İstanbul", "x<|endoftext|>y", "tab\tnull\0 \x1c end",
     "<<a>> !?* *! 2024-01-02", "日本語 テスト", "👍🏽 ok", "", "   ", "a_b__c", "١٢٣",
