@@ -3,9 +3,10 @@
 For each language a suffix automaton holds every substring of some labelled
 text.  A text is parsed against it into longest matches: each phrase is as
 long as the language's own text allows.  The better a language fits, the
-longer the phrases and the fewer of them.  Their number, times the logarithm
-of the labelled text's length, estimates the bits that the language needs
-for the text; the language that needs fewest wins.
+longer the phrases and the fewer of them.  A phrase costs the bits of its
+place in the labelled text and of the character that ended it, which keeps a
+language with hardly any labelled text from being cheap for every text.  The
+language that needs fewest bits wins.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ LONGEST_SAMPLE = 10_000
 # a phrase ends where a stretch does.
 STRETCH = 512
 SLICE_BYTES = 4 << 20
+LETTER_BITS = 6  # of the character that ends a phrase, at least
 SYMBOLS = 64  # the commonest letters of the labelled texts, a blank for other characters, and one for rare letters
 
 
@@ -125,7 +127,7 @@ def learn_languages(samples: dict[str, str]) -> Languages:
         tables.append(np.where(moves >= 0, 2 * symbols * (moves + rows), 2 * symbols * (again + rows) + 1).ravel())
         roots.append(rows * symbols)
         rows += len(moves)
-    bits = np.array([np.log2(len(text) + 1) for text in samples.values()])
+    bits = np.array([np.log2(len(text) + 1) for text in samples.values()]) + max(LETTER_BITS, np.log2(symbols))
     return Languages(list(samples), symbol, np.concatenate(tables).astype(np.int32) if tables else np.zeros(0, np.int32), np.array(roots, np.int64), bits)
 
 

@@ -125,6 +125,15 @@ def test_language_of_held_out_texts(spark, sf_small):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
 
 
+@pytest.mark.parametrize("rare", ["ok", "amen", "hi there"])
+def test_rare_language_with_one_tiny_text(spark, sf_small, rare):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text", "lang")
+    held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    stray = spark.createDataFrame([(-1, rare, "zz")], docs.schema)  # a made-up label
+    found = identify_language(docs.union(stray), learn_from=~held | (F.col("doc_id") == -1)).where(held & (F.col("doc_id") != -1) & F.col("lang").isNotNull())
+    assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
+
+
 def test_language_without_letters(docs):
     got = {r.doc_id: (r.lang_pred, r.score) for r in identify_language(docs.withColumn("lang", F.lit("xx"))).collect()}
     assert got[70] == got[71] == got[72] == ("und", 0.0) and got[1][0] == "xx"
