@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from samovar.llm.words import bounded_slices
 
 UNKNOWN = "und"
-# Labelled text per language: whole texts up to so many characters in all.
+# Labelled text per language: texts up to so many characters in all, and of a
+# text longer than LONGEST_SAMPLE only so much from its middle.
 SAMPLE_CHARS = 40_000
 SAMPLE_TEXTS = 60
 LONGEST_SAMPLE = 10_000
@@ -132,14 +133,15 @@ def learn_languages(samples: dict[str, str]) -> Languages:
 
 
 def labelled_samples(docs: DataFrame, learn_from: Column, *, id: str, text: str, lang: str) -> dict[str, str]:
-    """Whole labelled texts of each language, up to ``SAMPLE_CHARS``; the same ones on every run."""
-    usable = docs.where(learn_from & F.col(lang).isNotNull() & F.col(text).isNotNull())
+    """Labelled texts of each language, up to ``SAMPLE_CHARS``; the same ones on every run."""
+    usable = docs.where(learn_from & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     count = {r[0]: r["count"] for r in usable.groupBy(lang).count().collect()}  # one row per language
     if not count:
         return {}
     order = F.pmod(F.xxhash64(F.col(id).cast("string")), F.lit(1 << 30))
     limit = F.create_map(*[F.lit(x) for name, n in count.items() for x in (name, int((1 << 30) * min(1.0, 2 * SAMPLE_TEXTS / n)))])
-    rows = usable.where((order < limit[F.col(lang)]) & (F.length(text) <= LONGEST_SAMPLE)).select(order.alias("order"), F.col(lang).alias("lang"), F.col(text).alias("text"))
+    middle = F.substr(F.col(text), F.greatest(F.lit(0), F.floor((F.length(text) - LONGEST_SAMPLE) / 2)).cast("int") + 1, F.lit(LONGEST_SAMPLE))
+    rows = usable.where(order < limit[F.col(lang)]).select(order.alias("order"), F.col(lang).alias("lang"), middle.alias("text"))
     samples: dict[str, str] = {}
     for row in sorted(rows.limit(4 * SAMPLE_TEXTS * len(count)).collect()):
         own = samples.get(row.lang, "")

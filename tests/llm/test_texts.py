@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from samovar.llm.groups import connected
-from samovar.llm.language import identify_language
+from samovar.llm.language import identify_language, labelled_samples
 from samovar.llm.mixing import mix_sources
 from samovar.llm.packing import END_OF_TEXT, default_tokenizer, pack_block, pack_documents
 from samovar.llm.selection import cross_entropy_difference
@@ -134,6 +134,21 @@ def test_rare_language_with_one_tiny_text(spark, sf_small, rare):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
 
 
+def test_language_with_long_texts_only(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text", "lang").where("lang is not null and text is not null")
+    held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    books = docs.where(~held & (F.col("lang") == "fr")).groupBy((-1 - F.col("doc_id") % 5).alias("doc_id")).agg(F.array_join(F.collect_list("text"), "\n").alias("text"), F.lit("fr").alias("lang"))
+    assert books.agg(F.min(F.length("text"))).first()[0] > 10_000
+    found = identify_language(docs.where(held | (F.col("lang") != "fr")).union(books), learn_from=~held | (F.col("doc_id") < 0)).where(held & (F.col("doc_id") >= 0))
+    assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
+
+
+def test_language_with_few_short_texts(spark):
+    lines = F.when(F.col("id") < 3, "short").otherwise(F.repeat(F.lit("long "), 2001))
+    samples = labelled_samples(spark.range(3000).select("id", lines.alias("text"), F.lit("xx").alias("lang")), F.lit(True), id="id", text="text", lang="lang")
+    assert len(samples["xx"]) > 10_000
+
+
 def test_language_without_letters(docs):
     got = {r.doc_id: (r.lang_pred, r.score) for r in identify_language(docs.withColumn("lang", F.lit("xx"))).collect()}
     assert got[70] == got[71] == got[72] == ("und", 0.0) and got[1][0] == "xx"
