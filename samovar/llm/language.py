@@ -5,14 +5,17 @@ text.  A text is parsed against it into longest matches: each phrase is as
 long as the language's own text allows.  The better a language fits, the
 longer the phrases and the fewer of them.  A phrase costs the bits of its
 place in the labelled text and of the character that ended it, which keeps a
-language with hardly any labelled text from being cheap for every text.  The
+language with hardly any labelled text from being cheap for every text.  A
+character that the labelled text lacks costs as much as one phrase more.  The
 language that needs fewest bits wins.
 """
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from dataclasses import dataclass
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +36,11 @@ LONGEST_SAMPLE = 10_000
 STRETCH = 512
 SLICE_BYTES = 4 << 20
 LETTER_BITS = 6  # of the character that ends a phrase, at least
-SYMBOLS = 64  # the commonest letters of the labelled texts, a blank for other characters, and one for rare letters
+GUESSES = 16  # places tried for a state's moves among those of other states before the table grows
 
 
-def suffix_automaton(codes: list[int], symbols: int) -> np.ndarray:
-    """Transitions of the automaton whose paths from state 0 spell all substrings; -1 where there is none."""
+def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
+    """Each state's moves, by code, in the automaton whose paths from state 0 spell all substrings."""
     moves, link, length, last = [{}], [-1], [0], 0
     for code in codes:
         state = len(moves)
@@ -58,27 +61,48 @@ def suffix_automaton(codes: list[int], symbols: int) -> np.ndarray:
                     back = link[back]
                 link[goal] = link[state] = copy
         last = state
-    table = np.full((len(moves), symbols), -1, np.int32)
-    for state, own in enumerate(moves):
-        table[state, list(own)] = list(own.values())
-    return table
+    return moves
+
+
+def interleave(moves: list[dict[int, int]]) -> tuple[list[int], int]:
+    """A place for each state, and the size of the table in which its move by code c stands c after that place.
+
+    Rows of different states interleave, so the table grows with the number
+    of moves and not with that of letters.
+    """
+    place, taken, filled, size, guess = [0] * len(moves), set(), set(), 0, Random(0)
+    for state in sorted(range(len(moves)), key=lambda s: -len(moves[s])):
+        own = moves[state]
+        for _ in range(GUESSES):
+            at = int(guess.random() * size)
+            if at not in taken and filled.isdisjoint([at + code for code in own]):
+                break
+        else:
+            at = size
+        place[state] = at
+        taken.add(at)
+        filled.update([at + code for code in own])
+        size = max(size, at + max(own, default=0) + 1)
+    return place, size
 
 
 @dataclass
 class Languages:
     names: list[str]
-    symbol: np.ndarray  # symbol of each character of the basic plane
-    table: np.ndarray  # for all automata: twice the place of the next state's row, plus 1 if a phrase ended
-    root: np.ndarray  # place of each automaton's first row
+    symbol: np.ndarray  # symbol of each character
+    owner: np.ndarray  # for all automata: the place of the state whose move stands here
+    goal: np.ndarray  # and the place of the state it leads to
+    first: np.ndarray  # for each automaton, where a phrase that begins with a symbol leads
+    root: np.ndarray  # place of each automaton's state 0
     bits: np.ndarray  # of a phrase in each language
 
     def codes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lowered = [text.lower() for text in texts]
         chars = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), "<u4")
-        return self.symbol[np.minimum(chars, len(self.symbol) - 1)], np.array([len(t) for t in lowered], np.int64)
+        return self.symbol[chars], np.array([len(t) for t in lowered], np.int64)
 
     def phrases(self, texts: list[str]) -> np.ndarray:
-        """Number of phrases of each text in each language."""
+        """Number of phrases of each text in each language, and of characters that the language lacks."""
         codes, length = self.codes(texts)
         stretches = -(-length // STRETCH)
         text = np.repeat(np.arange(len(texts)), stretches)
@@ -91,9 +115,13 @@ class Languages:
         ended = np.zeros(state.shape, np.int32)
         for at in range(int(size.max(initial=0))):
             live = int(np.searchsorted(-size, -at, "left"))  # stretches longer than at
-            move = self.table[state[:, :live] + codes[start[:live] + at]]
-            ended[:, :live] += move & 1
-            state[:, :live] = move >> 1
+            code = codes[start[:live] + at]
+            move = state[:, :live] + code
+            language, ends = np.nonzero(self.owner.take(move) != state[:, :live])
+            state[:, :live] = self.goal.take(move)
+            begun = self.first[language, code[ends]]  # the next phrase begins with this character
+            state[language, ends] = begun
+            ended[language, ends] += 1 + (begun == self.root[language])  # one that the language lacks has to be spelled besides
         return np.stack([np.bincount(text, own + 1, len(texts)) for own in ended], axis=1)  # the last phrase ends with its stretch
 
     def predict(self, column: pa.Array) -> pa.Array:
@@ -114,22 +142,28 @@ def learn_languages(samples: dict[str, str]) -> Languages:
     """Build the automata from some text per language."""
     samples = {name: text.lower() for name, text in sorted(samples.items()) if text}
     letters = Counter(c for text in samples.values() for c in text if c.isalpha())
-    symbol = np.zeros(1 << 16, np.int64)
-    symbol[[c for c in range(1 << 16) if chr(c).isalpha()]] = 1  # a letter that no sample has often
-    for i, (c, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[: SYMBOLS - 2]):
-        if ord(c) < 1 << 16:
-            symbol[ord(c)] = i + 2
-    symbols = int(symbol.max()) + 1
-    tables, roots, rows = [], [], 0
+    symbol = np.zeros(sys.maxunicode + 1, np.int32)  # 0 is a blank or any other character that is no letter
+    symbol[[c for c in range(len(symbol)) if chr(c).isalpha()]] = 1  # a letter that no sample has
+    for i, (c, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))):
+        symbol[ord(c)] = i + 2
+    symbols = len(letters) + 2
+    owners, goals, firsts, roots, before = [], [], [], [], 0
     for text in samples.values():
-        codes = symbol[np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"), (1 << 16) - 1)]
-        moves = suffix_automaton(codes.tolist(), symbols)
-        again = np.maximum(moves[0], 0)  # a phrase ends: the next one begins with this character
-        tables.append(np.where(moves >= 0, 2 * symbols * (moves + rows), 2 * symbols * (again + rows) + 1).ravel())
-        roots.append(rows * symbols)
-        rows += len(moves)
+        moves = suffix_automaton(symbol[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")].tolist())
+        place, size = interleave(moves)
+        place = np.array(place, np.int32) + before
+        state = np.repeat(place, [len(own) for own in moves])
+        at = state - before + np.array([code for own in moves for code in own], np.int32)
+        owner, goal, first = np.full(size, -1, np.int32), np.zeros(size, np.int32), np.full(symbols, place[0], np.int32)
+        owner[at], goal[at] = state, place[[to for own in moves for to in own.values()]]
+        first[list(moves[0])] = place[list(moves[0].values())]
+        owners.append(owner), goals.append(goal), firsts.append(first), roots.append(place[0])
+        before += size
+    end = np.full(symbols, -1, np.int32)  # moves are also looked up past the last state's own
+    owner, goal = np.concatenate([*owners, end]), np.concatenate([*goals, end])
+    first = np.array(firsts, np.int32).reshape(len(samples), symbols)
     bits = np.array([np.log2(len(text) + 1) for text in samples.values()]) + max(LETTER_BITS, np.log2(symbols))
-    return Languages(list(samples), symbol, np.concatenate(tables).astype(np.int32) if tables else np.zeros(0, np.int32), np.array(roots, np.int64), bits)
+    return Languages(list(samples), symbol, owner, goal, first, np.array(roots, np.int64), bits)
 
 
 def labelled_samples(docs: DataFrame, learn_from: Column, *, id: str, text: str, lang: str) -> dict[str, str]:

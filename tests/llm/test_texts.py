@@ -7,13 +7,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from samovar.llm.groups import connected
-from samovar.llm.language import identify_language, labelled_samples
+from samovar.llm.language import identify_language, labelled_samples, learn_languages
 from samovar.llm.mixing import mix_sources
 from samovar.llm.packing import END_OF_TEXT, default_tokenizer, pack_block, pack_documents
 from samovar.llm.selection import cross_entropy_difference
@@ -149,6 +150,15 @@ def test_language_with_few_short_texts(spark):
     assert len(samples["xx"]) > 10_000
 
 
+def test_languages_of_many_letters():
+    rng = np.random.default_rng(8)
+    first = [0x4E00, 0x5000, 0x6000, 0x7000, 0xAC00, 0x20000]  # made-up languages of 80 letters each
+    text = lambda start, size: "".join(chr(start + i) for i in rng.integers(0, 80, size))
+    model = learn_languages({hex(start): text(start, 3000) for start in first})
+    for start in first:
+        assert model.predict(pa.array([text(start, 10) for _ in range(20)])).field("lang").to_pylist() == [hex(start)] * 20
+
+
 def test_language_without_letters(docs):
     got = {r.doc_id: (r.lang_pred, r.score) for r in identify_language(docs.withColumn("lang", F.lit("xx"))).collect()}
     assert got[70] == got[71] == got[72] == ("und", 0.0) and got[1][0] == "xx"
