@@ -1,19 +1,21 @@
-"""Removal of passages that occur more than once, by relative Lempel-Ziv parsing.
-
-Every document is both reference and reader.  Its text is cut into short
-reference blocks: a block is a run of windows of ``window`` words that
-share one anchor, the phrase of ``PHRASE`` words with the smallest hash in
-each of them.  The cut depends on the words alone, so equal passages are cut
-alike wherever they stand.  The index of all blocks is partitioned by anchor,
-and each document is parsed greedily against the whole index: while its
-blocks are known, the factor grows.
-
-* Inside a factor, whole blocks occur again: all their windows do.
-* At a factor's boundaries a block is known only in part: there each window
-  is looked up by itself.
-
-A window that shares no anchor with another place can't be repeated, so
-most of the corpus leaves the job at the first step.
+"""Removal of passages that occur more than once, by anchored blocks and window hashes.
+
+A passage repeats where a window of ``window`` words starts in two places.
+To find such windows without comparing all of them, each text is cut into
+blocks: a block is a run of windows that share one anchor, the phrase of
+``PHRASE`` words with the smallest hash in each of them.  The cut depends on
+the words alone, so equal windows have equal anchors wherever they stand.  The
+blocks of all texts are grouped by anchor:
+
+* An anchor that occurs once has no repeated window; most of the corpus leaves
+  the job here.
+* Blocks with equal words repeat as a whole: all their windows do.
+* Where blocks with one anchor differ, they may still share some windows:
+  these are looked up one by one, by hash.
+
+Texts are not parsed into longest matches.  Whether a word goes depends only on
+the windows around it, not on how far a match extends, and a parse would have
+to hold the whole corpus beside each text.
 """
 
 from __future__ import annotations
