@@ -214,6 +214,18 @@ def publish_snapshot(
     return spark.read.schema(MANIFEST_SCHEMA).json(manifest_path)
 
 
+def mark_current(spark: SparkSession, root: str, snapshot_id: str) -> None:
+    """Record that snapshot ``snapshot_id`` is the current one from now on, also if it was published before."""
+    now = spark.range(1).select(F.lit(snapshot_id).alias("snapshot_id"), F.current_timestamp().alias("since"))
+    now.write.mode("append").json(f"{root}/current")
+
+
+def current_manifest(spark: SparkSession, root: str) -> DataFrame | None:
+    """The manifest of the snapshot that was marked last, or None before the first."""
+    marks = read_if_present(spark, "json", f"{root}/current", "snapshot_id string, since timestamp")
+    return None if marks is None else published_manifest(spark, root, marks.agg(F.max_by("snapshot_id", "since")).first()[0])
+
+
 def read_snapshot_table(spark: SparkSession, root: str, snapshot_id: str, name: str) -> DataFrame:
     """Read one table of a published snapshot; fails if it is unpublished."""
     manifest = published_manifest(spark, root, snapshot_id)

@@ -642,6 +642,7 @@ def publish_changes(spark: SparkSession, t: dict[str, DataFrame], root: str, sna
             "taxi_tariff": raise_top_tariff(t),
             "taxi_order": add_prediction_cost(t["taxi_order"]),
         })
+    changes.mark_current(spark, root, snapshot_id)
     before = quality.union_all([
         t[name].agg(F.count(F.lit(1)).alias("rows_before")).withColumn("table_name", F.lit(name))
         for name in ("taxi_car", "taxi_car_type", "taxi_assignment", "taxi_tariff", "taxi_order")
@@ -654,14 +655,19 @@ def publish_changes(spark: SparkSession, t: dict[str, DataFrame], root: str, sna
     )
 
 
-def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The tables of the latest published maintenance run under ``root``, by name; none before the first."""
-    manifests = changes.read_if_present(spark, "json", f"{root}/manifests/*", changes.MANIFEST_SCHEMA)
-    if manifests is None:
-        return {}
-    written = F.col("_metadata.file_modification_time")
-    latest = manifests.groupBy("table_name").agg(F.max_by("path", F.struct(written, "path")).alias("path"))
-    return {r.table_name: spark.read.parquet(r.path) for r in latest.collect()}  # one row per table
+def changes_root(spark: SparkSession) -> str:
+    """Where maintenance runs are published unless a job says otherwise."""
+    return f"{checkpoint_root(spark)}/samovar/fleet_changes"
+
+
+def published_tables(spark: SparkSession, root: str | None = None) -> dict[str, DataFrame]:
+    """The tables of the latest maintenance run, by name; none before the first.
+
+    The latest run counts even if it had the same input as an earlier one
+    and so published that one's tables again.
+    """
+    manifest = changes.current_manifest(spark, root or changes_root(spark))
+    return {} if manifest is None else {r.table_name: spark.read.parquet(r.path) for r in manifest.collect()}  # one row per table
 
 
 # --------------------------------------------------------------------------
@@ -895,5 +901,4 @@ def build_snapshot_job(spark: SparkSession, base_dir: str, as_of: dt.date = DEFA
 
 def publish_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prune cars and types, raise the top tariff, add the predicted cost; publish the five tables together."""
-    root = f"{checkpoint_root(spark)}/samovar/fleet_changes"
-    return publish_changes(spark, read_fleet(spark, base_dir), root, _snapshot_id(spark, base_dir))
+    return publish_changes(spark, read_fleet(spark, base_dir), changes_root(spark), _snapshot_id(spark, base_dir))

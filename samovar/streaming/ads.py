@@ -10,7 +10,8 @@ A row may repeat in any later batch, however late, so new rows are compared
 with the stored ones of the same dates only; dates that no longer arrive are
 not read again.  A batch replayed after a crash overwrites its own
 sub-folders and compares with earlier batches alone, so nothing is lost or
-counted twice.  ``campaign_totals`` can be read between runs.
+counted twice.  A new checkpoint can't continue existing tables.
+``campaign_totals`` can be read between runs.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from samovar.operators import changes
 from samovar.plans.ads import SPEND_TYPE
 from samovar.session import cut_lineage, work_dir
 from samovar.sources.tables import SCHEMAS, table_path
+from samovar.streaming.progress import read_batches, run_available
 
 KEYS = ("date", "campaign_id", "breakdown_set")
 TOTALS_SCHEMA = f"date date, campaign_id bigint, breakdown_set string, spend {SPEND_TYPE}, impressions bigint, clicks bigint"
@@ -63,17 +65,12 @@ def follow_exports(spark: SparkSession, exports: str, out: str, checkpoint: str,
     reader = spark.readStream.schema(SCHEMAS["ad_daily"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    query = (
-        reader.parquet(exports).writeStream.foreachBatch(lambda batch, batch_id: ingest_batch(batch, batch_id, out))
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    run_available(reader.parquet(exports), lambda batch, batch_id: ingest_batch(batch, batch_id, out), f"{out}/rows", checkpoint)
 
 
 def campaign_totals(spark: SparkSession, out: str) -> DataFrame:
     """Spend, impressions and clicks per date, campaign and breakdown level of all rows so far."""
-    totals = changes.read_if_present(spark, "parquet", f"{out}/totals", TOTALS_SCHEMA)
-    return spark.createDataFrame([], TOTALS_SCHEMA) if totals is None else _totals(totals)
+    return _totals(read_batches(spark, f"{out}/totals", TOTALS_SCHEMA))
 
 
 def campaign_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,6 +26,9 @@ def test_totals_of_exports_in_waves(spark, data_root, scratch_dir, folder):
     assert_matches_sql(ads.campaign_totals(spark, where[1]), base, sql)
     ads.follow_exports(spark, *where)
     assert_matches_sql(ads.campaign_totals(spark, where[1]), base, sql)
+    with pytest.raises(ValueError, match="earlier batches"):
+        ads.follow_exports(spark, *where[:2], f"{scratch_dir}/another")
+    assert_matches_sql(ads.campaign_totals(spark, where[1]), base, sql)
 
 
 def test_totals_of_a_table(spark, sf_small):

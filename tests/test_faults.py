@@ -35,7 +35,7 @@ def test_mail_without_id_is_ingested_once(spark, scratch_dir):
 
 
 def test_stream_refuses_tables_of_another_checkpoint(spark, scratch_dir):
-    spark.range(1).write.parquet(f"{scratch_dir}/out/seen/batch_id=0")
+    spark.range(1).write.parquet(f"{scratch_dir}/out/items/batch_id=0")
     with pytest.raises(ValueError, match="earlier batches"):
         stream.start_ingest(spark, scratch_dir, f"{scratch_dir}/out", f"{scratch_dir}/new")
 

@@ -43,3 +43,8 @@ def test_receipt_parsing_is_arrow_batched(spark, sf_small):
 def test_district_map_is_broadcast(spark, sf_small):
     plan = _plan(venues.assign_area(venues.read_venues(spark, sf_small), venues.read_district_map(spark, sf_small)))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_sender_filter_decodes_a_message_once_to_filter_and_once_to_return(spark, sf_tiny):
+    plan = receipts.filter_sender_job(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("ISO-8859-1") <= 2
