@@ -28,6 +28,8 @@ JOB_CONF = {
     # a worker's memory bounded even for large messages.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(32 << 20),
+    # JSON from elsewhere may name a field twice; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # What streams remember lies on disk, not in executor memory.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

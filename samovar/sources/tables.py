@@ -48,6 +48,9 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "district_area": _schema(("district", _S), ("area", _S), ("area_short", _S)),
     "district_polygon": _schema(("district", _S), ("geometry", _S)),
+    # Saved responses of the open-data portal.
+    "portal_catalog": _schema(("entry_id", _L), ("category_id", _L), ("category_name", _S), ("dataset_id", _L)),
+    "portal_page": _schema(("page_id", _L), ("dataset_id", _L), ("saved_on", _D), ("skip", _L), ("body", _S)),
     # Receipt e-mails, as a binary-file listing gives them.
     "receipt_mail": _schema(
         ("path", _S), ("modification_time", T.TimestampType()), ("length", _L), ("content", T.BinaryType())
