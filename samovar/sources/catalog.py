@@ -5,10 +5,12 @@ by asking for its record count and then for pages of ``page_size``
 records (``$skip`` / ``$top``).  Each record carries its fields in a
 ``Cells`` object.
 
-The plan of pages is built with Spark (one row per page), the pages are
-fetched on executors by a transport object, and the records are
+The portal is a Spark data source with one partition per page: executors
+fetch the pages through a transport object, each page is retried by itself, and
+what follows (flattening, writing) runs in as many tasks.  Records are
 flattened with ``from_json`` against an explicit schema, so a record that
-lacks a field gets a null there instead of shifting the other columns.
+lacks a field gets a null there instead of shifting the other columns;
+``plans.portal`` reads saved pages with all the fields they have.
 The result should be landed once (written to a table): every action on
 the unlanded DataFrame calls the portal again.
 """
@@ -16,18 +18,21 @@ the unlanded DataFrame calls the portal again.
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from samovar.session import ship_package
 from samovar.sources.files import read_file
 
 PAGE_SIZE = 1000
+MAX_PARTITIONS = 10_000
+ATTEMPTS, PAUSE_SECONDS = 4, 1.0
 
 # Feed field → column of the venue table, in table order.
 VENUE_FIELDS = (
@@ -83,41 +88,67 @@ def catalog_datasets(catalog: DataFrame, category: str) -> DataFrame:
     return catalog.select(F.explode_outer(first["Datasets"]).alias("dataset_id")).where(F.col("dataset_id").isNotNull())
 
 
-def _spread(df: DataFrame, max_parallel: int) -> DataFrame:
-    ship_package(df.sparkSession)
-    return df.repartition(max(1, min(max_parallel, df.sparkSession.sparkContext.defaultParallelism)))
+@dataclass
+class Pages(InputPartition):
+    """Some pages of one dataset, one after another."""
 
+    dataset_id: int
+    skips: range
 
-def dataset_counts(datasets: DataFrame, transport, max_parallel: int = 8) -> DataFrame:
-    """(dataset_id, count) asked of the portal, at most ``max_parallel`` calls at a time."""
 
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield pd.DataFrame({"dataset_id": pdf["dataset_id"], "count": [transport.count(int(d)) for d in pdf["dataset_id"]]})
+def plan_pages(counts: dict[int, int], page_size: int = PAGE_SIZE, max_partitions: int = MAX_PARTITIONS) -> list[Pages]:
+    """One partition per page; of very many pages, several neighbours share one.
 
-    return _spread(datasets, max_parallel).mapInPandas(ask, "dataset_id long, count long")
+    0 records need no page, 1 to page_size need one, page_size + 1 need two.
+    """
+    pages = sum(-(-count // page_size) for count in counts.values())
+    step = page_size * max(1, -(-pages // max_partitions))
+    return [Pages(dataset, range(start, min(start + step, count), page_size)) for dataset, count in counts.items() for start in range(0, count, step)]
 
 
-def page_plan(counts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One row (dataset_id, skip, top) per page; empty datasets get none.
+def retried(call, *args, attempts: int = ATTEMPTS, pause: float = PAUSE_SECONDS):
+    """The call's result; a failed call is repeated after a pause that doubles each time."""
+    for attempt in range(1, attempts + 1):
+        try:
+            return call(*args)
+        except Exception:
+            if attempt == attempts:
+                raise
+            time.sleep(pause * 2 ** (attempt - 1))
 
-    0 records need no page, 1 to page_size need one, page_size + 1 need two.
+
+class PortalReader(DataSourceReader):
+    def __init__(self, transport, datasets: list[int], page_size: int) -> None:
+        self.transport, self.datasets, self.page_size = transport, datasets, page_size
+
+    def partitions(self) -> list[Pages]:
+        return plan_pages({d: retried(self.transport.count, d) for d in self.datasets}, self.page_size)
+
+    def read(self, partition: Pages) -> Iterator[tuple[int, int, str]]:
+        for skip in partition.skips:
+            yield partition.dataset_id, skip, retried(self.transport.page, partition.dataset_id, skip, self.page_size)
+
+
+def portal_source(transport) -> type[DataSource]:
+    """A data source named ``portal`` that reads through ``transport``.
+
+    Options: ``datasets`` (ids, parted by commas) and ``page_size``.  One row
+    per page: ``dataset_id``, ``skip`` and the raw ``body``.
     """
-    starts = F.sequence(F.lit(0).cast("long"), F.col("count") - 1, F.lit(page_size).cast("long"))
-    return counts.where(F.col("count") > 0).select(
-        "dataset_id", F.explode(starts).alias("skip"), F.lit(page_size).cast("long").alias("top")
-    )
 
+    class Portal(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "portal"
 
-def fetch_pages(plan: DataFrame, transport, max_parallel: int = 8) -> DataFrame:
-    """(dataset_id, skip, body) with the raw JSON text of every planned page."""
+        def schema(self) -> str:
+            return "dataset_id long, skip long, body string"
 
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            bodies = [transport.page(int(d), int(s), int(t)) for d, s, t in zip(pdf["dataset_id"], pdf["skip"], pdf["top"])]
-            yield pd.DataFrame({"dataset_id": pdf["dataset_id"], "skip": pdf["skip"], "body": bodies})
+        def reader(self, schema: T.StructType) -> PortalReader:
+            datasets = [int(d) for d in self.options["datasets"].split(",") if d]
+            return PortalReader(transport, datasets, int(self.options.get("page_size", PAGE_SIZE)))
 
-    return _spread(plan, max_parallel).mapInPandas(fetch, "dataset_id long, skip long, body string")
+    return Portal
 
 
 def flatten_records(pages: DataFrame) -> DataFrame:
@@ -129,10 +160,9 @@ def flatten_records(pages: DataFrame) -> DataFrame:
     return flat.select(order[0], "dataset_id", *order[1:])
 
 
-def paged_scan(
-    spark: SparkSession, catalog_path: str, category: str, transport, page_size: int = PAGE_SIZE, max_parallel: int = 8
-) -> DataFrame:
+def paged_scan(spark: SparkSession, catalog_path: str, category: str, transport, page_size: int = PAGE_SIZE) -> DataFrame:
     """Venue rows of every non-empty dataset of ``category``."""
-    datasets = catalog_datasets(read_catalog(spark, catalog_path), category)
-    pages = fetch_pages(page_plan(dataset_counts(datasets, transport, max_parallel), page_size), transport, max_parallel)
-    return flatten_records(pages)
+    ship_package(spark)
+    datasets = [r.dataset_id for r in catalog_datasets(read_catalog(spark, catalog_path), category).collect()]  # as the catalog lists them
+    spark.dataSource.register(portal_source(transport))
+    return flatten_records(spark.read.format("portal").options(datasets=",".join(map(str, datasets)), page_size=page_size).load())

@@ -8,12 +8,21 @@ import os
 from samovar.sources import catalog as portal
 
 
-def test_page_plan_counts(spark):
-    counts = spark.createDataFrame([(1, 0), (2, 1), (3, 1000), (4, 1001)], "dataset_id long, count long")
-    plan = {}
-    for r in portal.page_plan(counts).collect():
-        plan.setdefault(r.dataset_id, []).append(r.skip)
-    assert plan == {2: [0], 3: [0], 4: [0, 1000]}
+def test_page_plan_counts():
+    plan = lambda **limit: [(p.dataset_id, list(p.skips)) for p in portal.plan_pages({1: 0, 2: 1, 3: 1000, 4: 2001}, **limit)]
+    assert plan() == [(2, [0]), (3, [0]), (4, [0]), (4, [1000]), (4, [2000])]
+    assert plan(max_partitions=3) == [(2, [0]), (3, [0]), (4, [0, 1000]), (4, [2000])]
+
+
+class FailingOnce(portal.SavedPages):
+    """A portal, made up for the test, that refuses the first request for each page."""
+
+    def page(self, dataset_id: int, skip: int, top: int) -> str:
+        mark = f"{self.folder}/{dataset_id}/{skip}.asked"
+        if not os.path.exists(mark):
+            open(mark, "w").close()
+            raise ConnectionError("too many requests")
+        return super().page(dataset_id, skip, top)
 
 
 def test_first_category_with_exact_name(spark, scratch_dir):
@@ -49,5 +58,5 @@ def test_saved_pages_transport_end_to_end(spark, scratch_dir):
             json.dump(records[skip:skip + 2], fh)
     with open(os.path.join(folder, "catalog.json"), "w") as fh:
         fh.write(json.dumps({"categories": [{"Name": "c", "Datasets": [5]}]}))
-    rows = portal.paged_scan(spark, os.path.join(folder, "catalog.json"), "c", portal.SavedPages(folder), page_size=2)
+    rows = portal.paged_scan(spark, os.path.join(folder, "catalog.json"), "c", FailingOnce(folder), page_size=2)
     assert sorted(r.venue_id for r in rows.collect()) == ["0", "1", "2"]
