@@ -4,7 +4,9 @@ Each source is a queue of its documents in shuffled order, repeated up to a
 limit.  A document's virtual finish time is the source's words up to its end
 divided by the source's weight.  Sorted by that time over all sources, every
 beginning of the list holds the sources in proportion to their weights, so
-the mix is the list up to the total budget.
+the mix is the list up to the total budget.  The budget is reached at one
+virtual time; the document of each source that stands across it is taken in
+part, so that short sources of long documents reach their targets too.
 """
 
 from __future__ import annotations
@@ -12,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samovar.llm.order import running_total
+from samovar.llm.order import running_total, sum_in_group
 from samovar.session import cut_lineage
 
+NEW_COLUMNS = ("size", "source_size", "target", "takes", "taken")
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -50,39 +53,58 @@ def mix_sources(
     docs: DataFrame, *, id: str = "doc_id", text: str = "text", source: str = "source",
     weights: tuple[float, ...] = (1, 2, 3), repeats: int = 3, seed: int = 1,
 ) -> DataFrame:
-    """``docs`` with how often the mix takes each document.
+    """``docs`` with what the mix takes of each document.
 
     New columns: ``size`` (words), ``source_size``, ``target`` (of its
-    source), ``times`` (0 to ``repeats``) and ``taken`` (words, repeats
-    counted).  Null sources are one source; null texts have size 0 and are
-    never taken.  Rows equal in id, source and text are taken equally often.
+    source), ``takes`` and ``taken`` (words, repeats counted).  ``takes`` has
+    an entry for each time the mix takes the document, at most ``repeats``:
+    ``turn``, by which the mix is ordered, and how many ``words``, all but for
+    a source's last document.  ``in_mix_order`` lays the mix out.
+
+    Null sources are one source; null texts have size 0 and are never taken.
+    Of rows equal in id, source and text the mix takes equally many words.
     The shuffle depends on ``seed`` and the rows alone, so reruns agree.
     Columns named like the new ones are replaced.
     """
-    docs = docs.drop("size", "source_size", "target", "times", "taken")
+    docs = docs.drop(*NEW_COLUMNS)
+    names = {f"c{i}": c for i, c in enumerate(docs.columns)}
     keyed = docs.select(
-        "*", F.xxhash64(F.col(id).cast("string"), F.lit("id"), F.col(source)).alias("_a"), F.xxhash64(F.col(text), F.lit("text")).alias("_b")
+        F.xxhash64(F.col(id).cast("string"), F.lit("id"), F.col(source)).alias("key_a"), F.xxhash64(F.col(text), F.lit("text")).alias("key_b"),
+        *[F.col(c).alias(n) for n, c in names.items()],
     )
+    inner = {c: F.col(n) for n, c in names.items()}
     items = cut_lineage(
-        keyed.select("_a", "_b", F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
-        .groupBy("_a", "_b").agg(F.first("source").alias("source"), F.first("size").alias("size"), F.sum("size").alias("words"))
+        keyed.select("key_a", "key_b", inner[source].alias("source"), word_count(inner[text]).alias("size"))
+        .groupBy("key_a", "key_b").agg(F.first("source").alias("source"), F.first("size").alias("size"), F.sum("size").alias("words"), F.count("*").alias("copies"))
     )
     targets = source_targets(items, weights, repeats)
-    shuffled = [F.asc_nulls_last("source"), F.xxhash64("_a", "_b", F.lit(seed)), F.col("_a"), F.col("_b")]
-    queue = running_total(items.where("words > 0"), shuffled, "words", "before")
-    begins = queue.groupBy("source").agg(F.min("before").alias("begin"))
-    sources = targets.join(begins, targets["source"].eqNullSafe(begins["source"]), "left").select(targets["source"].alias("of"), "source_size", "weight", "target", "begin")
-    passes = F.explode(F.sequence(F.lit(0), F.lit(repeats - 1)))
-    times = (
-        queue.join(sources, queue["source"].eqNullSafe(sources["of"])).withColumn("pass", passes)
-        .select("_a", "_b", "words", ((F.col("pass") * F.col("source_size") + F.col("before") - F.col("begin") + F.col("words")) / F.col("weight")).alias("finish"))
-    )
-    budget = items.agg(F.sum("words")).first()[0] or 0
-    mix = running_total(times, [F.col("finish"), F.col("_a"), F.col("_b")], "words", "position").where(F.col("position") + F.col("words") <= budget)
-    taken = mix.groupBy("_a", "_b").agg(F.count("*").alias("times"))
-    plan = items.join(taken, ["_a", "_b"], "left").join(sources, items["source"].eqNullSafe(sources["of"]))
-    plan = plan.select("_a", "_b", "size", "source_size", "target", F.coalesce("times", F.lit(0)).cast("int").alias("times"))
-    return keyed.join(plan, ["_a", "_b"]).drop("_a", "_b").withColumn("taken", F.col("size") * F.col("times"))
+    shuffled = [F.xxhash64("key_a", "key_b", F.lit(seed)), F.col("key_a"), F.col("key_b")]
+    queue = sum_in_group(items, "source", shuffled, "words", "before", targets)
+
+    def take(time: int):
+        begin = F.lit(time) * F.col("source_size") + F.col("before")
+        words = F.least(F.floor("target") - begin, F.col("words"))
+        return F.struct(((begin + words) / F.col("weight")).alias("turn"), F.floor(words / F.col("copies")).alias("words"))
+
+    takes = F.filter(F.array(*[take(time) for time in range(repeats)]), lambda t: t["words"] > 0)
+    plan = queue.select("key_a", "key_b", "size", "source_size", "target", takes.alias("takes"))
+    taken = F.aggregate("takes", F.lit(0).cast("long"), lambda total, t: total + t["words"])
+    mixed = keyed.join(plan, ["key_a", "key_b"])
+    return mixed.select(*[F.col(n).alias(c) for n, c in names.items()], "size", "source_size", "target", "takes", taken.alias("taken"))
+
+
+def in_mix_order(mixed: DataFrame, text: str = "text") -> DataFrame:
+    """The mix itself: a row each time it takes a document, sorted over all partitions.
+
+    A document that a source takes only in part has its first words, joined by one blank.
+    """
+    names = {f"c{i}": c for i, c in enumerate(c for c in mixed.columns if c not in NEW_COLUMNS)}
+    rows = mixed.select(*[F.col(c).alias(n) for n, c in names.items()], "size", F.explode("takes").alias("take"))
+    whole = F.col(next(n for n, c in names.items() if c == text))
+    first = F.array_join(F.slice(F.regexp_extract_all(whole, F.lit(WORD), F.lit(0)), F.lit(1), F.col("take.words").cast("int")), " ")
+    cut = F.when(F.col("take.words") < F.col("size"), first).otherwise(whole)
+    ordered = rows.repartitionByRange("take.turn").sortWithinPartitions("take.turn")
+    return ordered.select(*[(cut if c == text else F.col(n)).alias(c) for n, c in names.items()])
 
 
 def mixing_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,17 +116,21 @@ def simhash_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "text", s
     them apart.  Columns named like the new ones are replaced.
     """
     docs = docs.drop("fingerprint", "component_id", "group_id")
-    keyed = docs.select("*", F.xxhash64(F.col(id).cast("string")).alias("_a"), F.xxhash64(F.col(text), F.lit("text")).alias("_b"))
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    keyed = docs.select(
+        F.xxhash64(F.col(id).cast("string")).alias("key_a"), F.xxhash64(F.col(text), F.lit("text")).alias("key_b"), *[F.col(c).alias(n) for c, n in names.items()]
+    )
     # Fingerprints take most of the time, so they are computed once and kept without the texts.
     prints = cut_lineage(
-        keyed.select("_a", "_b", F.col(id).alias("low"), fingerprint_column(F.col(text), shingle).alias("node"))
-        .groupBy("_a", "_b").agg(F.first("node").alias("node"), F.min("low").alias("low"))
+        keyed.select("key_a", "key_b", F.col(names[id]).alias("low"), fingerprint_column(F.col(names[text]), shingle).alias("node"))
+        .groupBy("key_a", "key_b").agg(F.first("node").alias("node"), F.min("low").alias("low"))
     )
     own = cut_lineage(prints.groupBy("node").agg(F.min("low").alias("low")))
     links = close_links(own.select(F.col("node").alias("print")), distance)
     groups = prints.drop("low").join(lowest_in_group(own, links), "node")
-    groups = groups.select("_a", "_b", F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint"), F.col("lowest").alias("component_id"), F.col("root").alias("group_id"))
-    return keyed.join(groups, ["_a", "_b"]).drop("_a", "_b")
+    groups = groups.select("key_a", "key_b", F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint"), F.col("lowest").alias("component_id"), F.col("root").alias("group_id"))
+    found = keyed.join(groups, ["key_a", "key_b"])
+    return found.select(*[F.col(n).alias(c) for c, n in names.items()], "fingerprint", "component_id", "group_id")
 
 
 def simhash_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,8 @@ import tiktoken
 from tokenizers import Tokenizer
 
 WORD_END = "</w>"
+# Capitals whose lower case depends on what follows, or is more than one character.
+ODD_CAPITALS = "Σİ"
 
 
 def byte_characters() -> dict[str, int]:
@@ -37,7 +39,7 @@ def _kind(char: str) -> str:
     if char in " \n\t\r":
         return " "
     major = unicodedata.category(char)[0]
-    return "X" if major in "CZM" or char in "'Σİ" else {"L": "L", "N": "N"}.get(major, "P")
+    return "X" if major in "CZM" or char == "'" else {"L": "L", "N": "N"}.get(major, "P")
 
 
 class WordEncoder:
@@ -56,10 +58,11 @@ class WordEncoder:
     def ids(self, text: str) -> np.ndarray:
         """The text's ids as unsigned 32-bit numbers, without special tokens around them."""
         plain = text if text.isascii() else unicodedata.normalize("NFC", text)
+        unusual = any(c in plain for c in ODD_CAPITALS) or "<|" in text
+        plain = plain.lower()
         chars = {c: _kind(c) for c in set(plain)}
-        if "X" in chars.values() or "<|" in text:
+        if unusual or "X" in chars.values():
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint32)
-        plain = plain.lower()
         marks = [c for c, kind in chars.items() if kind == "P"]
         for c in marks:
             plain = plain.replace(c, f"\0{c}\0")

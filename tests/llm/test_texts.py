@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from samovar.llm.groups import connected
 from samovar.llm.language import identify_language, labelled_samples, learn_languages
-from samovar.llm.mixing import mix_sources
+from samovar.llm.mixing import in_mix_order, mix_sources
 from samovar.llm.packing import END_OF_TEXT, default_tokenizer, pack_block, pack_documents
 from samovar.llm.selection import cross_entropy_difference
 from samovar.llm.simhash import close_links, fingerprint, simhash_groups
@@ -81,6 +82,16 @@ def test_fast_ids_equal_the_tokenizer(text):
     assert word_encoder(path).ids(text).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
 
 
+def test_ids_of_every_character():
+    path = default_tokenizer()
+    whole, fast = Tokenizer.from_file(path), word_encoder(path)
+    chars = [chr(i) for i in range(0x110000) if unicodedata.category(chr(i)) not in ("Cn", "Co", "Cs")]
+    for at in range(0, len(chars), 5000):
+        part = [f"a{c}b {c} 1{c}" for c in chars[at : at + 5000]]
+        for text, ids in zip(part, whole.encode_batch(part, add_special_tokens=False)):
+            assert fast.ids(text).tolist() == ids.ids, text
+
+
 def test_packing_keeps_every_id_once(docs, texts):
     encoder = Tokenizer.from_file(default_tokenizer())
     pieces = pack_documents(docs.withColumn("length", F.lit(1)), default_tokenizer(), size=256).collect()
@@ -113,12 +124,55 @@ def test_mix_follows_targets(spark):
     mixed = mix_sources(spark.createDataFrame(rows, SCHEMA).withColumn("size", F.lit(-1)))
     again = mix_sources(spark.createDataFrame(rows[::-1], SCHEMA))
     assert Counter(map(tuple, mixed.select("doc_id", "taken").collect())) == Counter(map(tuple, again.select("doc_id", "taken").collect()))
-    total = mixed.groupBy("source").agg(F.sum("size").alias("size"), F.first("source_size").alias("stated"), F.first("target").alias("target"), F.sum("taken").alias("taken"), F.max("times").alias("times")).collect()
+    total = mixed.groupBy("source").agg(F.sum("size").alias("size"), F.first("source_size").alias("stated"), F.first("target").alias("target"), F.sum("taken").alias("taken"), F.max(F.size("takes")).alias("times")).collect()
     for r in total:
-        assert r["size"] == r.stated and r.target <= 3 * r["size"] + 1e-6 and r.times <= 3 and abs(r.taken - r.target) <= 12
+        assert r["size"] == r.stated and r.target <= 3 * r["size"] + 1e-6 and r.times <= 3 and abs(r.taken - r.target) <= 2
     assert sum(r.target for r in total) == pytest.approx(sum(r["size"] for r in total))
 
 
+def plain_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
+    """Share all words by weight; what a source can't take at three times its size is shared again."""
+    weight = {source: 1 + i % 3 for i, source in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    full = set()
+    while True:
+        rest = sum(sizes.values()) - sum(3 * sizes[s] for s in full)
+        open_weight = sum(weight[s] for s in sizes if s not in full)
+        target = {s: 3 * sizes[s] if s in full else rest * weight[s] / open_weight for s in sizes}
+        if not (over := {s for s in sizes if target[s] > 3 * sizes[s]}):
+            return target
+        full |= over
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_every_source_reaches_its_target(spark, data_root, folder):
+    docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")
+    mixed = mix_sources(docs)
+    got = {r.source: r for r in mixed.groupBy("source").agg(F.sum("size").alias("size"), F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()}
+    for source, target in plain_targets({s: r["size"] for s, r in got.items()}).items():
+        assert got[source].target == pytest.approx(target) and abs(got[source].taken - target) <= 5
+    assert mixed.where("taken > 3 * size").isEmpty()
+
+
+def test_mix_in_order(spark):
+    # One source of few, long texts beside one of many short ones; a column named like an inner one.
+    rows = [(i, " ".join(f"w{j}" for j in range(400)), "long") for i in range(5)] + [(100 + i, "a b c", "short") for i in range(3000)]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("key_a", F.col("doc_id")).withColumn("take", F.lit("kept"))
+    plan = mix_sources(docs).cache()
+    mix = in_mix_order(plan).withColumn("at", F.monotonically_increasing_id()).orderBy("at").collect()
+    assert mix[0].asDict().keys() == {"doc_id", "text", "source", "key_a", "take", "at"}
+    taken = Counter()
+    for r in mix:
+        taken[r.doc_id] += len(r.text.split())
+        assert (r.key_a, r.take) == (r.doc_id, "kept") and dict((i, t) for i, t, _ in rows)[r.doc_id].startswith(r.text)
+    assert taken == {r.doc_id: r.taken for r in plan.collect() if r.taken}
+    half = Counter(r.source for r in mix[: len(mix) // 2])
+    assert half["long"] == pytest.approx(Counter(r.source for r in mix)["long"] / 2, abs=1.5)
+    last = {}
+    for at, r in enumerate(mix):  # copies of a document lie a whole pass of its source apart
+        assert at - last.get(r.doc_id, -10_000) > 100
+        last[r.doc_id] = at
+
+
 def test_language_of_held_out_texts(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
