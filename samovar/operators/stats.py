@@ -12,8 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samovar.operators.joins import null_safe_on
+from samovar.operators.ranges import sum_in_group
 from samovar.session import cut_lineage
 
+# Up to so many distinct values, over all groups, one task may hold a group's.
+ONE_TASK_ROWS = 1_000_000
+
 
 def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """One row per (keys, non-null value) with its multiplicity ``_w``."""
@@ -24,7 +28,32 @@ def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     )
 
 
-def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+def group_quantiles(counts: DataFrame, keys: list[str], value: str, weight: str, shares: tuple[float, ...], max_rows: int = ONE_TASK_ROWS) -> DataFrame:
+    """Exact quantiles per group, ``q0``, ``q1``, ... for each of ``shares``, and ``n``, the sum of weights.
+
+    ``counts`` has one row per group and distinct value.  Quantiles
+    interpolate linearly between order statistics (position p·(n−1)).  A table
+    of at most ``max_rows`` rows is aggregated per group.  In a larger one each
+    value gets its rank from sums over sorted partitions, and only the values
+    next to the wanted positions are picked, so a group of any number of
+    values is never in one task.
+    """
+    if counts.count() <= max_rows:
+        quantiles = F.percentile(F.col(value), list(shares), F.col(weight))
+        found = counts.groupBy(*keys).agg(quantiles.alias("_q"), F.sum(weight).alias("n"))
+        return found.select(*keys, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(shares))], "n")
+    ranked = sum_in_group(counts, keys, [F.col(value)], weight, "_rank")
+    holds = lambda rank: (F.col("_rank") <= rank) & (rank < F.col("_rank") + F.col(weight))
+    picks, out = [], []
+    for i, share in enumerate(shares):
+        at = F.lit(share) * (F.col("_rank_of") - 1)
+        picks += [F.max(F.when(holds(end(at)), F.col(value))).alias(f"_{side}{i}") for side, end in (("low", F.floor), ("high", F.ceil))]
+        at = F.lit(share) * (F.col("n") - 1)
+        out.append((F.col(f"_low{i}") + (F.col(f"_high{i}") - F.col(f"_low{i}")) * (at - F.floor(at))).alias(f"q{i}"))
+    return ranked.groupBy(*keys).agg(*picks, F.max("_rank_of").alias("n")).select(*keys, *out, "n")
+
+
+def box_stats(df: DataFrame, keys: list[str], value: str, max_rows: int = ONE_TASK_ROWS) -> DataFrame:
     """Quartiles, 1.5 × IQR whiskers and outlier count per group.
 
     Quartiles interpolate linearly between order statistics (position
@@ -33,20 +62,12 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     whisker_low, whisker_high, outliers, n.  Groups without values are
     absent.
     """
-    vc = value_counts(df, keys, value).withColumn("_v", F.col(value).cast("double"))
-    quart = vc.groupBy(*keys).agg(
-        F.percentile(F.col("_v"), [0.25, 0.5, 0.75], F.col("_w")).alias("_q"),
-        F.sum("_w").alias("n"),
-    )
-    quart = quart.select(
-        *keys,
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-        "n",
-    ).withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
-        "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
-    )
+    # Read for the count, the quartiles and the whiskers.
+    vc = cut_lineage(value_counts(df, keys, value).withColumn("_v", F.col(value).cast("double")))
+    quart = group_quantiles(vc, keys, "_v", "_w", (0.25, 0.5, 0.75), max_rows)
+    quart = quart.select(*keys, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"), "n").withColumn(
+        "_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
+    ).withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     q = quart.alias("q")
     v = vc.alias("v")
     joined = v.join(q, null_safe_on(v, q, keys), "inner")

@@ -21,6 +21,18 @@ def test_box_stats_example(spark):
     assert (row.whisker_low, row.whisker_high, row.outliers, row.n) == (0.0, 40.0, 1, 6)
 
 
+def test_box_stats_of_large_groups_equal_those_of_small(spark):
+    # One group of many distinct values beside small ones, one of them null.
+    hot = F.when(F.col("id") % 4 < 3, F.lit("hot")).when(F.col("id") % 16 == 3, F.lit("rare"))
+    rows = spark.range(40_000).select(hot.alias("g"), (F.xxhash64("id") % 9973).cast("double").alias("v")).repartition(7)
+    few = rows.limit(0).union(spark.createDataFrame([("one", 5.0), ("two", 1.0), ("two", 4.0), ("none", None)], "g string, v double"))
+    for df in (rows, few):
+        want = sorted(stats.box_stats(df, ["g"], "v").collect(), key=str)
+        got = sorted(stats.box_stats(df, ["g"], "v", max_rows=0).collect(), key=str)
+        assert [r.g for r in got] == [r.g for r in want]
+        assert all(tuple(a)[1:] == pytest.approx(tuple(b)[1:]) for a, b in zip(got, want))
+
+
 def test_box_stats_repeats_and_null_group(spark):
     rows = [("a", 5)] * 1000 + [("a", 7), (None, 1), (None, 3), ("b", None)]
     out = {r.g: r for r in stats.box_stats(spark.createDataFrame(rows, "g string, v int"), ["g"], "v").collect()}
