@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samovar.llm.order import running_total, sum_in_group
+from samovar.llm.order import running_total
+from samovar.operators.ranges import sum_in_group
 from samovar.session import cut_lineage
 
 NEW_COLUMNS = ("size", "source_size", "target", "takes", "taken")
@@ -79,7 +80,7 @@ def mix_sources(
     )
     targets = source_targets(items, weights, repeats)
     shuffled = [F.xxhash64("key_a", "key_b", F.lit(seed)), F.col("key_a"), F.col("key_b")]
-    queue = sum_in_group(items, "source", shuffled, "words", "before", targets)
+    queue = sum_in_group(items, ["source"], shuffled, "words", "before", targets)
 
     def take(time: int):
         begin = F.lit(time) * F.col("source_size") + F.col("before")

@@ -22,26 +22,6 @@ def running_total(rows: DataFrame, order: list[Column], value: str, name: str) -
     return parts.join(totals, "_part").withColumn(name, F.col("_base") + F.coalesce(F.sum(value).over(own), F.lit(0))).drop("_part", "_base")
 
 
-def sum_in_group(rows: DataFrame, group: str, order: list[Column], value: str, name: str, facts: DataFrame) -> DataFrame:
-    """``rows`` with ``name``, the sum of ``value`` over the rows before each in its group, and the group's columns of ``facts``.
-
-    ``facts`` has one row per group, with its key in a column named like it.
-    Rows are range-partitioned by group and ``order``.  The facts are joined
-    to what each partition holds of each group, and rows to that, so that no
-    join has more rows of one key than a partition.
-    """
-    keys = [F.col(group), *order]
-    parts = cut_lineage(rows.repartitionByRange(*keys)).withColumn("_part", F.spark_partition_id())
-    held = parts.groupBy("_part", F.col(group).alias("_group")).agg(F.sum(value).alias("_sum"))
-    earlier = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    held = held.select(F.col("_part").alias("_in"), "_group", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_base"))
-    held = held.join(facts, held["_group"].eqNullSafe(facts[group])).drop(facts[group])
-    own = Window.partitionBy("_part", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    summed = parts.withColumn(name, F.coalesce(F.sum(value).over(own), F.lit(0)))
-    joined = summed.join(held, (F.col("_part") == F.col("_in")) & summed[group].eqNullSafe(held["_group"]))
-    return joined.withColumn(name, F.col(name) + F.col("_base")).drop("_part", "_in", "_group", "_base")
-
-
 def place_in_group(rows: DataFrame, group: str, order: list[Column], name: str) -> DataFrame:
     """``rows`` with ``name``, each row's place (from 0) in its group, and ``<name>_of``, the group's size.
 
