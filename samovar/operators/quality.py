@@ -68,6 +68,18 @@ def width(cols_limits: dict[str, int]) -> Column:
     return reduce(lambda a, b: a | b, [F.length(F.col(c)) > n for c, n in cols_limits.items()])
 
 
+def overflow(cols_types: dict[str, str]) -> Column:
+    """True when any value doesn't fit its column's type, such as a number with too many digits."""
+    return reduce(lambda a, b: a | b, [F.col(c).isNotNull() & F.col(c).try_cast(kind).isNull() for c, kind in cols_types.items()])
+
+
+def primary_key_violations(df: DataFrame, table: str, key: str = "id") -> DataFrame:
+    """Rows whose key is null or shared with another row."""
+    return _violations(df.where(F.col(key).isNull()), table, "primary_key", key).unionByName(
+        unique_violations(df, table, [key], key).withColumn("rule", F.lit("primary_key"))
+    )
+
+
 def unique_violations(df: DataFrame, table: str, cols: Sequence[str], row_id: str = "id") -> DataFrame:
     """Every row whose non-null key ``cols`` is shared with another row.
 
@@ -94,9 +106,12 @@ def foreign_key_violations(
     return _violations(dangling(child, col, parent, parent_key), table, rule, row_id)
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """Concatenate frames with the same columns, keeping duplicates."""
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def union_all(frames: Sequence[DataFrame], fill: bool = False) -> DataFrame:
+    """Concatenate frames by column name, keeping duplicates.
+
+    With ``fill`` columns may differ: a column that a frame lacks is null in its rows.
+    """
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=fill), frames)
 
 
 def accept_rule(df: DataFrame, broken: Column) -> tuple[bool, DataFrame]:

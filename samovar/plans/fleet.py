@@ -49,6 +49,11 @@ MIN_AGE_YEARS, MAX_AGE_YEARS = 18, 70
 # Column width limits in characters; other text columns allow 255.
 WIDTH_LIMITS = {"state_number": 9, "color": 20, "inn": 15, "series": 10, "passport_number": 10}
 DEFAULT_WIDTH = 255
+NUMBER_TYPES = {
+    "taxi_tariff": {"price": COST_TYPE},
+    "taxi_order": {"estimated_route_length": "decimal(5,2)"},
+    "taxi_payment": {"actual_route_length": "decimal(5,1)", "cost": COST_TYPE},
+}
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 PRICE_RAISE = Decimal("1.10")
 DEFAULT_CLASSES = ("Economy", "Business")
@@ -325,11 +330,15 @@ def _order_row_rules() -> list[tuple[str, Column]]:
     ]
 
 
-def load_validate(t: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def load_validate(t: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF, keys_and_digits: bool = False) -> DataFrame:
     """Every violated (table_name, rule, row_id) over the eight fleet tables.
 
     Rules: not_null, unique, foreign_key, pattern, positive, domain, age and
     width.  Each table's row-level rules run in one projection.
+
+    Tables of unknown origin may also repeat ids, or hold numbers with more
+    digits than their column has room for; ``keys_and_digits`` checks that
+    too, as rules primary_key and digits.
     """
     youngest = F.add_months(F.lit(as_of), -12 * MIN_AGE_YEARS)
     oldest = F.add_months(F.lit(as_of), -12 * MAX_AGE_YEARS)
@@ -380,6 +389,9 @@ def load_validate(t: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF) -> Da
     frames = [quality.row_rule_violations(t[name], name, rules) for name, rules in checks.items()]
     frames += [quality.unique_violations(t[name], name, cols) for name, keys in uniques.items() for cols in keys]
     frames += [quality.foreign_key_violations(t[child], child, col, t[parent]) for child, col, parent in foreign]
+    if keys_and_digits:
+        frames += [quality.primary_key_violations(t[name], name) for name in FLEET_TABLES]
+        frames += [quality.row_rule_violations(t[name], name, [("digits", quality.overflow(types))]) for name, types in NUMBER_TYPES.items()]
     # Several rules in one group (e.g. two unique keys) may flag a row twice.
     return quality.union_all(frames).distinct()
 

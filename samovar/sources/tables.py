@@ -84,7 +84,24 @@ def read_tables(spark: SparkSession, base_dir: str, names=FLEET_TABLES) -> dict[
     return {name: read_table(spark, base_dir, name) for name in names}
 
 
-def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str | None = None) -> None:
-    """Create a Parquet table in the catalog if it does not exist yet."""
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str | None = None, defaults: dict[str, str] | None = None) -> None:
+    """Create a Parquet table in the catalog if it does not exist yet.
+
+    ``defaults`` maps columns to SQL expressions, which fill them in rows
+    inserted without them.
+    """
+    default = lambda column: f" DEFAULT {defaults[column]}" if defaults and column in defaults else ""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}{default(f.name)}" for f in schema.fields)
+    place = " LOCATION {path}" if path else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{place}", **({"path": path} if path else {}))
+
+
+def add_table_column(spark: SparkSession, name: str, column: str, kind: str, default: str | None = None) -> None:
+    """Add a column to a catalog table without rewriting its data: rows already there read as null, or ``default``."""
+    spark.sql(f"ALTER TABLE {name} ADD COLUMNS (`{column}` {kind}{f' DEFAULT {default}' if default else ''})")
+
+
+def insert_rows(name: str, rows: DataFrame) -> None:
+    """Append ``rows`` to a catalog table by column name; columns that they lack take their default, or null."""
+    columns = ", ".join(f"`{c}`" for c in rows.columns)
+    rows.sparkSession.sql(f"INSERT INTO {name} ({columns}) SELECT * FROM {{rows}}", rows=rows)
