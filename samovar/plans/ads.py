@@ -211,6 +211,39 @@ def load_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes.write_partitioned(load_daily(read_ads(spark, base_dir)), out, ["date"])
 
 
+def platform_effect(rows: DataFrame, treated: str = "iphone", control: str = "android") -> DataFrame:
+    """Per campaign, how many times as likely users of one platform click as those of the other.
+
+    Platforms reach countries in different shares, and countries differ in how
+    often people click.  So each country is compared within itself, and the
+    comparisons are combined, weighted by their size (the Mantel-Haenszel risk
+    ratio, with the 95% limits of Greenland and Robins).  ``crude_ratio``
+    leaves the countries out of account.
+    """
+    on = lambda platform, value: F.coalesce(F.sum(F.when(F.col("platform") == platform, F.col(value))), F.lit(0)).cast("double")
+    country = rows.where(F.col("platform").isin(treated, control)).groupBy("campaign_id", "country").agg(
+        on(treated, "clicks").alias("a"), on(treated, "impressions").alias("n"), on(control, "clicks").alias("b"), on(control, "impressions").alias("m")
+    )
+    a, b, n, m = (F.col(c) for c in "abnm")
+    part = lambda value: F.coalesce(F.sum(F.try_divide(value, n + m)), F.lit(0.0))
+    spread = F.sum(F.try_divide((a + b) * n * m, (n + m) * (n + m)) - F.try_divide(a * b, n + m))
+    total = country.groupBy("campaign_id").agg(
+        part(a * m).alias("r"), part(b * n).alias("s"), spread.alias("spread"), *[F.sum(c).alias(f"all_{c}") for c in "abnm"]
+    )
+    variance = F.try_divide(F.col("spread"), F.col("r") * F.col("s"))
+    error = 1.96 * F.sqrt(F.when(variance >= 0, variance))
+    ratio = F.try_divide("r", "s")
+    return total.select(
+        "campaign_id", ratio.alias("ratio"), (ratio * F.exp(-error)).alias("low"), (ratio * F.exp(error)).alias("high"),
+        F.try_divide(_ctr(F.col("all_a"), F.col("all_n")), _ctr(F.col("all_b"), F.col("all_m"))).alias("crude_ratio"),
+    )
+
+
+def platform_effect_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Effect of the platform on clicks in each campaign of the studied period."""
+    return platform_effect(geo_rows(read_ads(spark, base_dir)).where("country != ''"))
+
+
 def scope_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return scope(read_ads(spark, base_dir)).select(
         "date", "campaign_id", "ad_id", "spend", "clicks", "impressions", "platform", "country_code"
