@@ -6,6 +6,10 @@ the same vocabulary of byte values.  A text that is cheap for the target
 model but dear for the background model resembles the target texts
 (Moore and Lewis, 2010).
 
+A model finds the texts it was counted on cheap, whatever they are.  So the
+target texts are split into halves with a model each, and every text, good or
+not, is scored by the model of the half that it isn't in.
+
 The n-gram tables grow with the corpus and are never sent whole to a task.
 Texts are dealt into blocks of bounded size; each block asks for the
 n-grams it holds, and gets their losses back.
@@ -16,7 +20,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samovar.llm.words import text_bytes
@@ -29,6 +33,11 @@ BLOCK_BYTES = 16 << 20
 STRETCH = 1 << 20  # n-grams handled at once
 
 
+def half_of(key: Column) -> Column:
+    """0 or 1: the half that a text with this id belongs to, whatever the table holds beside it."""
+    return F.pmod(F.xxhash64(F.xxhash64(key.cast("string")), F.lit("half")), F.lit(2)).cast("int")
+
+
 def grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each byte, as a number, and the texts' n + 1 offsets; a text begins after zero bytes."""
     data, offsets = text_bytes(column)
@@ -81,23 +90,28 @@ def cross_entropy_difference(docs: DataFrame, good: DataFrame, *, id: str = "doc
     ``good`` has the ids of the target texts in a column ``id``.  Returns
     ``id``, ``n_tokens`` (bytes), ``target_loss``, ``background_loss`` and
     ``difference``, target minus background: the lower, the more a text
-    resembles the target.  Null and empty texts have no tokens and null
+    resembles the target.  The target model of a text is counted on good texts
+    of the other half only (see ``half_of``).  Null and empty texts have no tokens and null
     losses.  Repeated rows are counted and returned each.
     """
     key = lambda frame: F.xxhash64(frame[id].cast("string"))
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    blocks = max(1, -(-total // BLOCK_BYTES))
-    block = F.pmod(F.xxhash64("key", F.lit("block")), F.lit(blocks)).cast("int").alias("block")
-    texts = docs.select(key(docs).alias("key"), docs[id].alias("id"), F.col(text).alias("text")).select("*", block)
-    wanted = good.where(good[id].isNotNull()).select(key(good).alias("key")).distinct().select("*", block)
+    pairs = max(1, -(-total // (2 * BLOCK_BYTES)))
+    # Texts of one block are of one half, the block's number modulo 2.
+    block = lambda frame: (2 * F.pmod(F.xxhash64(key(frame), F.lit("block")), F.lit(pairs)) + half_of(frame[id])).cast("int").alias("block")
+    texts = docs.select(key(docs).alias("key"), docs[id].alias("id"), F.col(text).alias("text"), block(docs))
+    wanted = good.where(good[id].isNotNull()).select(key(good).alias("key"), block(good)).distinct()
     counted = cut_lineage(
         texts.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(_count, "gram long, block int, background long, target long")
     )
-    table = counted.groupBy("gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).withColumn("context", F.shiftright("gram", 8))
-    context = table.groupBy("context").agg(F.sum("target").alias("all_target"), F.sum("background").alias("all_background"))
+    other = lambda half: F.sum(F.when(F.col("block") % 2 != half, F.col("target")).otherwise(0)).alias(f"target_{half}")
+    table = counted.groupBy("gram").agg(F.sum("background").alias("background"), other(0), other(1))
+    kinds = ("background", "target_0", "target_1")
+    context = table.groupBy(F.shiftright("gram", 8).alias("context")).agg(*[F.sum(kind).alias(f"all_{kind}") for kind in kinds])
     loss = lambda kind: (-F.log2((F.col(kind) + SMOOTHING) / (F.col(f"all_{kind}") + SMOOTHING * VOCABULARY))).alias(kind)
-    losses = table.join(context, "context").select("gram", loss("target"), loss("background"))
-    answers = counted.select("gram", "block").join(losses, "gram")
+    losses = table.join(context, F.shiftright("gram", 8) == F.col("context")).select("gram", *map(loss, kinds))
+    target = F.when(F.col("block") % 2 == 0, F.col("target_0")).otherwise(F.col("target_1")).alias("target")
+    answers = counted.select("gram", "block").join(losses, "gram").select("gram", "block", target, "background")
     kind = texts.schema["id"].dataType.simpleString()
     scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _score, f"id {kind}, n_tokens long, target_loss double, background_loss double"

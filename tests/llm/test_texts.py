@@ -18,7 +18,7 @@ from samovar.llm.groups import connected
 from samovar.llm.language import identify_language, labelled_samples, learn_languages
 from samovar.llm.mixing import in_mix_order, mix_sources
 from samovar.llm.packing import END_OF_TEXT, default_tokenizer, pack_block, pack_documents
-from samovar.llm.selection import cross_entropy_difference
+from samovar.llm.selection import cross_entropy_difference, half_of
 from samovar.llm.simhash import close_links, fingerprint, simhash_groups
 from samovar.llm.substrings import remove_repeats
 from samovar.llm.tokens import word_encoder
@@ -238,8 +238,10 @@ def test_toxic_texts_of_held_out_labels(spark):
 def test_losses_equal_a_plain_count(docs, spark, texts):
     good = {*range(0, 40, 3), 70}
     grams = lambda text: [(b"\0" * 4 + text.encode())[k : k + 5] for k in range(len(text.encode()))]
+    half = {r.doc_id: r.half for r in docs.select("doc_id", half_of(F.col("doc_id")).alias("half")).collect()}
+    assert {half[i] for i in good if i in half} == {0, 1}
     models = []
-    for rows in ([r for r in texts if r[0] in good], texts):
+    for rows in (*([r for r in texts if r[0] in good and half[r[0]] != own] for own in (0, 1)), texts):
         full = Counter(g for _, text, _ in rows for g in grams(text or ""))
         context = Counter()
         for g, n in full.items():
@@ -252,12 +254,21 @@ def test_losses_equal_a_plain_count(docs, spark, texts):
         row, own = by_id[doc], grams(text or "")
         assert row.n_tokens == len(own)
         if own:
-            target, background = (sum(map(model, own)) / len(own) for model in models)
+            target, background = (sum(map(model, own)) / len(own) for model in (models[half[doc]], models[2]))
             assert (row.target_loss, row.background_loss, row.difference) == pytest.approx((target, background, target - background))
         else:
             assert row.target_loss is row.background_loss is row.difference is None
 
 
+def test_good_texts_score_alike_inside_and_outside_the_target_set(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text")
+    good = spark.read.parquet(f"{sf_small}/labels.parquet").where("quality = 1").select("doc_id")
+    inside = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    scored = cross_entropy_difference(docs, good.where(inside)).join(good, "doc_id")
+    mean = {r["inside"]: r["mean"] for r in scored.groupBy(inside.alias("inside")).agg(F.avg("difference").alias("mean")).collect()}
+    assert mean[True] == pytest.approx(mean[False], abs=0.1)
+
+
 def test_empty_tables(empty, spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     results = [
