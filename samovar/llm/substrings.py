@@ -1,26 +1,33 @@
-"""Removal of passages that occur more than once, by anchored blocks and window hashes.
+"""Removal of passages that occur more than once, by factoring texts against reference blocks.
 
 A passage repeats where a window of ``window`` words starts in two places.
-To find such windows without comparing all of them, each text is cut into
-blocks: a block is a run of windows that share one anchor, the phrase of
-``PHRASE`` words with the smallest hash in each of them.  The cut depends on
-the words alone, so equal windows have equal anchors wherever they stand.  The
-blocks of all texts are grouped by anchor:
-
-* An anchor that occurs once has no repeated window; most of the corpus leaves
-  the job here.
-* Blocks with equal words repeat as a whole: all their windows do.
-* Where blocks with one anchor differ, they may still share some windows:
-  these are looked up one by one, by hash.
-
-Texts are not parsed into longest matches.  Whether a word goes depends only on
-the windows around it, not on how far a match extends, and a parse would have
-to hold the whole corpus beside each text.
+As in relative Lempel-Ziv parsing, texts are described by factors, stretches
+that agree with a reference.  The reference is the corpus itself, indexed so
+that a text meets only those parts of it that it can share a window with:
+
+* Each text is cut into blocks: a block is a run of windows that share one
+  anchor, the phrase of ``PHRASE`` words with the smallest hash in each of
+  them.  The cut depends on the words alone, so equal windows have equal
+  anchors, at the same place in them, wherever they stand.  An anchor that
+  occurs once has no repeated window; most of the corpus leaves the job here.
+* Of each other anchor one block is the reference.  Laid over it at the anchor,
+  any other block of that anchor agrees with it up to some word on either side.
+  If this factor is at least a window long, all its windows repeat, in the
+  text and in the reference.
+* The windows that reach over the boundary of a factor differ from the
+  reference, but may be shared by other texts.  They are looked up one by
+  one, by hash, among those left over by all texts.
+
+Equal windows either all agree with the reference or all don't, so the two
+steps together find every repeated window.  Factors end with their block: a
+longer match is a row of factors, whose windows together are the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +47,8 @@ _UNDO = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _PLACE_BITS = np.uint64(24)
 _PLACE = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
 
-BLOCK_SCHEMA = "anchor long, span long, key_a long, key_b long, start int, windows int"
+BLOCK_SCHEMA = "anchor long, span long, key_a long, key_b long, start int, windows int, lead int"
+PIECE_SCHEMA = "anchor long, key_a long, key_b long, start int, lead int, known boolean, hashes array<long>"
 
 
 class Spans:
@@ -96,32 +104,31 @@ def _cut(window: int):
                 "key_b": batch["key_b"].to_numpy()[text],
                 "start": (start - words.first[text]).astype(np.int32),
                 "windows": windows.astype(np.int32),
+                "lead": (anchor - start).astype(np.int32),
             })
 
     return cut
 
 
-def _windows(window: int):
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(window: int):
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "text", SLICE_BYTES):
             words = split_words(batch["text"])
             spans = Spans(word_hashes(words))
-            blocks = pa.table(batch)["blocks"].combine_chunks()
+            blocks = batch["blocks"]
             each, text = blocks.flatten(), np.repeat(np.arange(len(blocks)), blocks.value_lengths().to_numpy())
             count = each.field("windows").to_numpy()
-            block = np.repeat(np.arange(len(count)), count)
-            step = np.arange(len(block)) - np.repeat(np.cumsum(count) - count, count)
-            start = each.field("start").to_numpy()[block] + step
-            at = words.first[text[block]] + start
+            ends = np.cumsum(count)
+            first = words.first[text] + each.field("start").to_numpy()
+            at = np.repeat(first - ends + count, count) + np.arange(count.sum())
+            hashes = pa.array(spans.hash(at, at + window).view(np.int64))
             yield pa.RecordBatch.from_pydict({
-                "hash": spans.hash(at, at + window).view(np.int64),
-                "key_a": batch["key_a"].to_numpy()[text[block]],
-                "key_b": batch["key_b"].to_numpy()[text[block]],
-                "start": start.astype(np.int32),
-                "known": pa.array(each.field("known").to_numpy(zero_copy_only=False)[block]),
+                "anchor": each.field("anchor"), "key_a": batch["key_a"].to_numpy()[text], "key_b": batch["key_b"].to_numpy()[text],
+                "start": each.field("start"), "lead": each.field("lead"), "known": each.field("known"),
+                "hashes": pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), hashes),
             })
 
-    return windows
+    return pieces
 
 
 def _remove(window: int):
@@ -162,15 +169,38 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     hits = cut_lineage(blocks.join(cut_lineage(index.select("anchor", "partly")), "anchor"))
     inner = hits.where(~F.col("partly"))
     border = hits.where("partly")
-    shapes = border.groupBy("anchor", "span").agg(F.count("*").alias("n"), F.min(F.struct("key_a", "key_b", "start", "windows")).alias("one"))
+    block = F.struct("key_a", "key_b", "start", "windows", "lead")
+    shapes = border.groupBy("anchor", "span").agg(F.count("*").alias("n"), F.min(block).alias("one"))
     whole = border.join(shapes.where("n > 1").select("anchor", "span"), ["anchor", "span"])
-    ask = shapes.select("one.*", (F.col("n") > 1).alias("known")).groupBy("key_a", "key_b").agg(F.collect_list(F.struct("start", "windows", "known")).alias("blocks"))
-    # All columns of texts are read here, as the caller does: Spark then shuffles the texts once for both joins.
-    windows = texts.join(ask, ["key_a", "key_b"]).mapInArrow(_windows(window), "hash long, key_a long, key_b long, start int, known boolean")
-    again = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    single = windows.where("not known").join(again, "hash").withColumn("windows", F.lit(1))
-    found = [part.select("key_a", "key_b", "start", "windows") for part in (inner, whole, single)]
-    return found[0].union(found[1]).union(found[2]).groupBy("key_a", "key_b").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    ask = shapes.select("anchor", "one.*", (F.col("n") > 1).alias("known")).groupBy("key_a", "key_b")
+    ask = ask.agg(F.collect_list(F.struct("anchor", "start", "windows", "lead", "known")).alias("blocks"))
+    pieces = cut_lineage(texts.select("key_a", "key_b", "text").join(ask, ["key_a", "key_b"]).mapInArrow(_pieces(window), PIECE_SCHEMA))
+    found = [part.select("key_a", "key_b", "start", "windows") for part in (inner, whole, *factors(pieces))]
+    return reduce(DataFrame.union, found).groupBy("key_a", "key_b").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+
+
+def factors(pieces: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Repeated windows of different blocks with equal anchors: factors, the same in their references, and windows at boundaries.
+
+    A block has the ``hashes`` of its windows and ``lead``, the words before
+    its anchor.  All windows of a ``known`` one repeat; it is the reference
+    rather than others.
+    """
+    place = ("key_a", "key_b", "start")
+    # Tables of their own are both shuffled for the join, and Spark can split an anchor that very many blocks share.
+    reference = cut_lineage(pieces.groupBy("anchor").agg(F.max(F.struct("known", *place, "lead", "hashes")).alias("ref")))
+    met = pieces.join(reference, "anchor").where(~reduce(and_, [F.col(c) == F.col(f"ref.{c}") for c in place]))
+    shift = F.col("ref.lead") - F.col("lead")
+    agrees = F.transform("hashes", lambda own, k: F.get("ref.hashes", k + shift).eqNullSafe(own))
+    # Blocks agree from the anchor outwards, so the windows that agree follow on each other.
+    met = met.withColumn("agrees", agrees).withColumn("windows", F.size(F.filter("agrees", lambda x: x)))
+    met = met.withColumn("first", (F.array_position("agrees", True) - 1).cast("int"))
+    own = met.where("windows > 0 and not known").select("key_a", "key_b", (F.col("start") + F.col("first")).alias("start"), "windows")
+    there = met.where("windows > 0 and not ref.known").select("ref.key_a", "ref.key_b", (F.col("ref.start") + F.col("first") + shift).alias("start"), "windows").distinct()
+    rest = F.filter(F.transform("hashes", lambda h, k: F.struct(h.alias("hash"), (F.col("start") + k).alias("start"), F.get("agrees", k).alias("agrees"))), lambda w: ~w["agrees"])
+    rest = met.select("key_a", "key_b", "known", F.explode(rest).alias("w")).select("key_a", "key_b", "known", "w.hash", "w.start")
+    again = rest.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    return own, there, rest.where("not known").join(again, "hash").withColumn("windows", F.lit(1))
 
 
 def remove_repeats(docs: DataFrame, *, id: str = "doc_id", text: str = "text", window: int = 35) -> DataFrame:

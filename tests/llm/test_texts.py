@@ -38,15 +38,28 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_repeated_windows_go(docs, texts):
-    window = 35
+@pytest.fixture(scope="session")
+def variants():
+    """Made up: one passage between differing words, cut short on either side, so that factors have many boundaries."""
+    rng = np.random.default_rng(3)
+    passage = [f"p{i}" for i in range(90)]
+    other = lambda n: [f"o{i}" for i in rng.integers(0, 4, n)]  # few words, so that some stretches around it are shared too
+    cuts = [sorted(rng.integers(0, 91, 2)) for _ in range(150)]
+    rows = [(i, " ".join([*other(rng.integers(0, 30)), *passage[a:b], *other(rng.integers(0, 30))]), "s") for i, (a, b) in enumerate(cuts)]
+    return [*rows, *rows[:3], (1000, " ".join([*passage, "x", *passage[20:], *passage[:50]]), "s")]
+
+
+@pytest.mark.parametrize(("rows", "window"), [("texts", 35), ("variants", 35), ("variants", 12), ("variants", 5)])
+def test_repeated_windows_go(spark, request, rows, window):
+    texts = request.getfixturevalue(rows)
+    docs = spark.createDataFrame(texts, SCHEMA).repartition(3)
     words = [WORD.findall(text or "") for _, text, _ in texts]
     seen = Counter(tuple(w[k : k + window]) for w in words for k in range(len(w) - window + 1))
     want = Counter()
     for (doc, text, _), w in zip(texts, words):
         gone = {i for k in range(len(w) - window + 1) if seen[tuple(w[k : k + window])] > 1 for i in range(k, k + window)}
         want[doc, len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)] += 1
-    got = remove_repeats(docs.withColumn("kept", F.lit(1))).select("doc_id", "n_words", "n_removed", "kept")
+    got = remove_repeats(docs.withColumn("kept", F.lit(1)), window=window).select("doc_id", "n_words", "n_removed", "kept")
     assert Counter(map(tuple, got.collect())) == want
     assert sum(n * k[2] for k, n in want.items()) > 0
 
