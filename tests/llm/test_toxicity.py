@@ -46,3 +46,23 @@ def test_thresholds_need_enough_texts():
     score = np.array([0.62] * 30 + [0.55] * 30 + [0.9] * 5)
     found = find_thresholds(score, toxic, np.array(["en"] * 60 + ["fr"] * 5))
     assert found.keys() == {"en"} and 0.55 < found["en"] <= 0.62
+
+
+def test_every_labelled_text_is_learned_from(spark, monkeypatch):
+    """Also long ones, and those of every shard."""
+    monkeypatch.setattr(toxicity, "SHARD_TEXTS", 30)
+    monkeypatch.setattr(toxicity, "LEAST_TEXTS", 3000)
+    # Made up: toxic texts hold one odd word, and all of them that have a label are long.
+    plain = lambda i, n: " ".join(f"w{chr(97 + (i * 7 + k * k) % 23)}" for k in range(n))
+    rows = [(i, plain(i, 14_000) + " grubblix" * 3 if i % 6 == 0 else plain(i, 40), "en") for i in range(120)]
+    rows += [(1000 + i, plain(i, 30) + " grubblix grubblix" * (i % 2), "en") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 6 == 0)) for i in range(120)], "doc_id long, toxic int")
+    score = {r.doc_id: r.score for r in score_toxicity(docs, labels).collect()}
+    assert min(score[1001 + i] for i in range(0, 20, 2)) > max(score[1000 + i] for i in range(0, 20, 2))
+
+
+def test_thresholds_from_counted_texts():
+    score, toxic, names = np.array([0.62, 0.55, 0.9]), np.array([1, 0, 1]), np.array(["en", "en", "fr"])
+    each = np.repeat(np.arange(3), [30, 40, 5])
+    assert find_thresholds(score, toxic, names, np.array([30, 40, 5])) == find_thresholds(score[each], toxic[each], names[each])
