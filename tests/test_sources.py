@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import os
 
+from samovar.plans.receipts import scan_mail_folder
 from samovar.sources import catalog as portal
+from samovar.sources.files import many_small_files
 
 
 def test_page_plan_counts():
@@ -60,3 +62,14 @@ def test_saved_pages_transport_end_to_end(spark, scratch_dir):
         fh.write(json.dumps({"categories": [{"Name": "c", "Datasets": [5]}]}))
     rows = portal.paged_scan(spark, os.path.join(folder, "catalog.json"), "c", FailingOnce(folder), page_size=2)
     assert sorted(r.venue_id for r in rows.collect()) == ["0", "1", "2"]
+
+
+def test_small_files_share_tasks(spark, scratch_dir):
+    """Messages made up for the test: several hundred small files need no more tasks than there are cores."""
+    for i in range(600):
+        with open(f"{scratch_dir}/{i}.eml", "w") as f:
+            f.write("From: a@b.example\n\nhello")
+    usual = spark.conf.get("spark.sql.files.openCostInBytes")
+    with many_small_files(spark):
+        assert scan_mail_folder(spark, scratch_dir).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == usual
