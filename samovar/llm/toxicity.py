@@ -8,9 +8,9 @@ words slide over the text; the few strongest answers of each, wherever they
 stand, decide: one suspicious word may be chance, several are not.  Texts are
 read whole.
 
-Every labelled text counts.  They are dealt into shards by hash; in each round
-of training each task improves the same weights on its own shard, and the
-changes are averaged.  Thresholds come from all labelled texts too, each scored
+Every labelled text counts.  They are dealt into shards by hash and split into
+words once; in each round of training each task improves the same weights on
+its own shard, and the changes are averaged.  Thresholds come from all labelled texts too, each scored
 by a model of the half that it isn't in.
 """
 
@@ -18,7 +18,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samovar.llm.words import bounded_slices, eight_bytes, mix, split_words, word_hashes
-from samovar.session import cut_lineage
 
 # Everything but lower-case letters and the bytes of non-ASCII characters parts words.
 NOT_LETTERS = ~np.isin(np.arange(256), [*range(ord("a"), ord("z") + 1), *range(128, 256)])
@@ -41,6 +42,7 @@ SAME_ANSWER = 1e-3
 GAP = max(WIDTHS)  # empty places behind each text, so that no filter sees two texts
 PRIOR_TEXTS = 10  # log odds start as if a bucket had been seen in so many average texts
 SLICE_BYTES = 1 << 20
+PACKED_BYTES = 4 << 20  # texts that share one list of different words
 
 NO_WORD = VIEWS << BUCKET_BITS  # the bucket of gaps
 
@@ -82,6 +84,10 @@ class Model:
         """What is learned in training."""
         return [*self.filters, self.output, self.learned]
 
+    def copy(self) -> Model:
+        """The same weights, free to change."""
+        return replace(self, learned=self.learned.copy(), filters=[f.copy() for f in self.filters], output=self.output.copy())
+
     def embed(self, buckets: np.ndarray, fixed: np.ndarray | None = None) -> np.ndarray:
         return np.concatenate([self.fixed[buckets] if fixed is None else fixed, self.learned[buckets]], axis=1)
 
@@ -121,37 +127,84 @@ def peaks(answer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(places), np.stack(values)
 
 
-def sum_over_shards(texts: DataFrame, work: Callable[[list[np.ndarray], np.ndarray, int], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The sum of the arrays that ``work`` makes of each shard's texts, and how many shards had other than 0 at each place."""
+def pack_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of a shard's texts, as buckets, in compressed pieces: each pass reads these instead of splitting texts again."""
+    for part in bounded_slices(batches, "text", PACKED_BYTES):
+        buckets, first = places(part["text"])
+        words = buckets[buckets[:, 0] >= 0].astype(f"u{BUCKET_BITS // 8}")  # which view it is follows from the column
+        words = pa.Array.from_buffers(pa.binary(words.itemsize * VIEWS), len(words), [None, pa.py_buffer(words)]).dictionary_encode()
+        ends = pa.array(first - GAP * np.arange(len(first)), pa.int32())
+        texts = pa.RecordBatch.from_pydict({"words": pa.ListArray.from_arrays(ends, words), **{c: part[c] for c in ("toxic", "half", "lang")}})
+        packed = pa.BufferOutputStream()
+        with pa.ipc.new_stream(packed, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(texts)
+        yield pa.RecordBatch.from_pydict({"shard": part["shard"][:1], "texts": pa.array([packed.getvalue().to_pybytes()], pa.binary())})
+
+
+def unpack_words(batches: Iterator[pa.RecordBatch], half: int | None) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Packed texts, all or one half: their rows, and what ``places`` finds in them, but with ``NO_WORD`` in gaps."""
+    for packed in (texts for batch in batches for texts in batch["texts"]):
+        texts = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+        if half is not None:
+            texts = texts.filter(pc.equal(texts["half"], half))
+        words = texts["words"].flatten()
+        known = np.frombuffer(words.dictionary.buffers()[1] or b"", f"u{BUCKET_BITS // 8}").reshape(-1, VIEWS)
+        known = np.vstack([known + (np.arange(VIEWS, dtype=np.int32) << BUCKET_BITS), np.full((1, VIEWS), NO_WORD, np.int32)])
+        length = pc.list_value_length(texts["words"]).to_numpy()
+        first = np.append(0, np.cumsum(length + GAP, dtype=np.int64))
+        at = np.full(first[-1], len(known) - 1)
+        at[np.arange(len(words)) + GAP * np.repeat(np.arange(len(length)), length)] = words.indices.to_numpy()
+        yield texts, known[at], first
+
+
+@contextmanager
+def shared(spark: SparkSession, value: Any) -> Iterator[Any]:
+    """``value`` as a broadcast, which leaves all memory at the end instead of waiting for the driver's garbage collection."""
+    sent = spark.sparkContext.broadcast(value)
+    try:
+        yield sent
+    finally:
+        sent.destroy()
+
+
+def over_shards(
+    texts: DataFrame, half: int | None, work: Callable[[list[np.ndarray], np.ndarray, int], np.ndarray], merge: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """What ``merge`` makes of the arrays that ``work`` finds in the shards; it gets a row per shard, for one stretch of the arrays at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs, toxic, shard = [], [], None
-        for part in bounded_slices(batches, "text", SLICE_BYTES):
-            buckets, first = places(part["text"])
-            buckets = np.where(buckets < 0, NO_WORD, buckets)
+        batches = list(batches)
+        for texts, buckets, first in unpack_words(batches, half):
             docs += [buckets[a:b] for a, b in zip(first[:-1], first[1:])]
-            toxic += part["toxic"].to_pylist()
-            shard = part["shard"][0].as_py()
+            toxic += texts["toxic"].to_pylist()
+            shard = batches[0]["shard"][0].as_py()
         if docs:
             for piece, values in enumerate(np.array_split(work(docs, np.array(toxic), shard), PIECES)):
-                yield pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "shard": pa.array([shard], pa.int32()), "numbers": [values.astype(float).tobytes()]})
+                yield pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "shard": pa.array([shard], pa.int32()), "numbers": [values.tobytes()], "kind": [values.dtype.str]})
 
     def add(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("shard")  # so that rounding is the same on every run
-        total, filled = 0.0, 0.0
-        for numbers in rows["numbers"]:
-            values = np.frombuffer(numbers.as_buffer())
-            total, filled = total + values, filled + (values != 0)
-        return pa.table({"piece": rows["piece"][:1], "total": [total.tobytes()], "filled": [filled.tobytes()]})
+        merged = merge(np.stack([np.frombuffer(numbers.as_buffer(), rows["kind"][0].as_py()) for numbers in rows["numbers"]]))
+        return pa.table({"piece": rows["piece"][:1], "numbers": [merged.tobytes()], "kind": [merged.dtype.str]})
+
+    found = texts.mapInArrow(run, "piece int, shard int, numbers binary, kind string")
+    rows = sorted(found.groupBy("piece").applyInArrow(add, "piece int, numbers binary, kind string").collect())
+    return np.concatenate([np.frombuffer(r.numbers, r.kind) for r in rows]) if rows else np.zeros(0)
+
+
+def total(counts: np.ndarray) -> np.ndarray:
+    return counts.sum(0, dtype=np.int64).astype(np.int32)
+
 
-    found = texts.select("text", "toxic", "shard").mapInArrow(run, "piece int, shard int, numbers binary")
-    rows = sorted(found.groupBy("piece").applyInArrow(add, "piece int, total binary, filled binary").collect())
-    return tuple(np.concatenate([np.zeros(0), *(np.frombuffer(r[name]) for r in rows)]) for name in ("total", "filled"))
+def mean_change(changes: np.ndarray) -> np.ndarray:
+    """A word's weights are averaged over the shards that have the word."""
+    return (changes.sum(0, dtype=float) / np.maximum((changes != 0).sum(0), 1)).astype(np.float32)
 
 
 def texts_per_bucket(docs: list[np.ndarray], toxic: np.ndarray, shard: int) -> np.ndarray:
     """How many clean texts have each bucket, then how many toxic ones."""
-    count = np.zeros((2, NO_WORD + 1))
+    count = np.zeros((2, NO_WORD + 1), np.int32)
     for doc, label in zip(docs, toxic):
         count[label, np.unique(doc)] += 1
     return count.ravel()
@@ -161,14 +214,14 @@ def log_odds(bad: np.ndarray, good: np.ndarray, share: float) -> np.ndarray:
     return np.log((bad + PRIOR_TEXTS * share) / (bad + good + PRIOR_TEXTS) / share).astype(np.float32)
 
 
-def fit(texts: DataFrame, passes: int) -> Model:
-    """Train on labelled texts (text, toxic, shard), each partition one shard; without both labels every score is 0.
+def fit(texts: DataFrame, half: int | None, passes: int) -> Model:
+    """Train on packed texts, all or one half, each partition one shard; without both labels every score is 0.
 
     Each of the ``ROUNDS`` goes ``passes`` times through all texts.
     """
     rng = np.random.default_rng(SEED)
     model = Model(np.zeros(NO_WORD + 1, np.float32), np.append(rng.normal(0, 0.05, NO_WORD), 0).astype(np.float32))
-    count = sum_over_shards(texts, texts_per_bucket)[0].reshape(2, -1).astype(np.int32)
+    count = over_shards(texts, half, texts_per_bucket, total).reshape(2, -1)
     if not count.size or not count[:, NO_WORD].all():  # each text ends in a gap
         return model
     share = count[1, NO_WORD] / count[:, NO_WORD].sum()
@@ -178,27 +231,25 @@ def fit(texts: DataFrame, passes: int) -> Model:
     for filters in model.filters:
         filters[:VIEWS] += 0.5  # filters start out attentive to log odds
     model.output = np.append(np.full(len(WIDTHS) * STRONGEST * FILTERS, 0.2 / STRONGEST), -2.0).astype(np.float32)
-    for number in range(ROUNDS):
-
-        def improve(docs: list[np.ndarray], toxic: np.ndarray, shard: int) -> np.ndarray:
-            before = np.concatenate([w.ravel() for w in model.weights()])
-            train(model, count, share, docs, toxic, passes, np.random.default_rng([SEED, number, shard]))
-            return np.concatenate([w.ravel() for w in model.weights()]) - before
-
-        # A word's weights are averaged over the shards that have the word.
-        change, shards = sum_over_shards(texts, improve)
-        change, at = change / np.maximum(shards, 1), 0
-        for w in model.weights():
-            w += change[at : at + w.size].reshape(w.shape).astype(np.float32)
-            at += w.size
+    with shared(texts.sparkSession, count) as counted:
+        for number in range(ROUNDS):
+            with shared(texts.sparkSession, replace(model, fixed=None)) as start:
+
+                def improve(docs: list[np.ndarray], toxic: np.ndarray, shard: int) -> np.ndarray:
+                    model = start.value.copy()
+                    train(model, counted.value, share, docs, toxic, passes, np.random.default_rng([SEED, number, shard]))
+                    return np.concatenate([(w - before).ravel() for w, before in zip(model.weights(), start.value.weights())])
+
+                change, at = over_shards(texts, half, improve, mean_change), 0
+            for w in model.weights():
+                w += change[at : at + w.size].reshape(w.shape)
+                at += w.size
     return model
 
 
 def train(model: Model, count: np.ndarray, share: float, docs: list[np.ndarray], toxic: np.ndarray, passes: int, rng: np.random.Generator) -> None:
     """Improve the model's weights in ``passes`` through these texts, given as buckets."""
     depth, weights = 2 * VIEWS, model.weights()
-    for w in weights:
-        w.setflags(write=True)
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
     # By label: a text doesn't count towards the odds of its own words.
     odds = [log_odds(np.maximum(count[1] - label, 0), np.maximum(count[0] - (1 - label), 0), share) for label in (0, 1)]
@@ -256,30 +307,34 @@ def find_thresholds(score: np.ndarray, toxic: np.ndarray, languages: np.ndarray,
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, learn_from: Column, *, id: str, text: str, lang: str) -> tuple[DataFrame, int]:
-    """Every text that has a label, dealt into shards and halves by its hash, and how often each round goes through them.
+    """The words of every text that has a label, dealt into shards by hash, and how often each round goes through them.
 
     Each partition holds one shard, in an order of its own, so that the files'
     layout doesn't change what is learned.  Equal texts are in the same half.
+    Texts are shuffled once: labels come to the shards as the texts do.
     """
     known = labels.where(learn_from & F.col("toxic").isin(0, 1) & F.col(id).isNotNull()).groupBy(F.col(id).alias("of")).agg(F.max("toxic").cast("int").alias("toxic"))
-    texts = docs.where(F.col(text).isNotNull()).select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    found = texts.join(known, F.col("id") == F.col("of")).select("id", "text", "lang", "toxic")
-    number, chars = found.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    texts = docs.where(F.col(text).isNotNull() & F.col(id).isNotNull()).select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    sizes = texts.select("id", F.length("text").alias("chars")).join(known, F.col("id") == F.col("of"))
+    number, chars = sizes.agg(F.count("*"), F.coalesce(F.sum("chars"), F.lit(0))).first()
     shards = max(1, -(-number // SHARD_TEXTS), -(-chars // SHARD_CHARS))
     passes = max(1, round(min(LEAST_TEXTS / max(1, number), LEAST_CHARS / max(1, chars)) / ROUNDS))
-    order = F.xxhash64(F.col("id").cast("string"), "text")
-    dealt = found.withColumn("order", order).withColumn("shard", F.pmod("order", F.lit(shards)).cast("int")).withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)))
-    return cut_lineage(dealt.repartitionById(shards, F.col("shard")).sortWithinPartitions("order", "id", "text", "lang").drop("order", "id")), passes
+    shard = lambda column: F.pmod(F.xxhash64(F.col(column).cast("string")), F.lit(shards)).cast("int")
+    texts = texts.withColumn("shard", shard("id")).repartitionById(shards, F.col("shard"))
+    known = known.withColumn("in", shard("of")).repartitionById(shards, F.col("in"))
+    dealt = texts.join(known, (F.col("shard") == F.col("in")) & (F.col("id") == F.col("of")))
+    dealt = dealt.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int")).sortWithinPartitions(F.xxhash64(F.col("id").cast("string"), "text"), "id", "text", "lang")
+    return dealt.select("shard", "text", "toxic", "half", "lang").mapInArrow(pack_words, "shard int, texts binary"), passes
 
 
 def scorer(spark: SparkSession, model: Model) -> Callable[[Column], Column]:
     """The model as a function of a text column."""
-    shared = spark.sparkContext.broadcast(model)
+    sent = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([column], ["text"])
-        return pa.array(np.concatenate([np.zeros(0), *(shared.value.scores(part["text"]) for part in bounded_slices(iter([batch]), "text", SLICE_BYTES))]))
+        return pa.array(np.concatenate([np.zeros(0), *(sent.value.scores(part["text"]) for part in bounded_slices(iter([batch]), "text", SLICE_BYTES))]))
 
     return score
 
@@ -287,18 +342,35 @@ def scorer(spark: SparkSession, model: Model) -> Callable[[Column], Column]:
 def learn(docs: DataFrame, labels: DataFrame, learn_from: Column, *, id: str, text: str, lang: str) -> Model:
     """A model of all labelled texts, with thresholds from all of them."""
     texts, passes = labelled_texts(docs, labels, learn_from, id=id, text=text, lang=lang)
-    with ThreadPoolExecutor(3) as pool:  # a few small tasks each, side by side
-        model, *others = pool.map(lambda part: fit(part, passes), [texts, texts.where("half = 1"), texts.where("half = 0")])
-    if any(other.output is None for other in others):
-        return model
-    reached = F.array_max(F.filter(F.array(*[F.lit(float(t)) for t in THRESHOLDS]), lambda t: t <= F.col("score")))
-    judged = [texts.where(F.col("half") == half).select("lang", "toxic", scorer(docs.sparkSession, other)(F.col("text")).alias("score")) for half, other in enumerate(others)]
-    rows = judged[0].union(judged[1]).groupBy(F.coalesce("lang", F.lit("")), "toxic", F.coalesce(reached, F.lit(0.0))).count().collect()
-    names, toxic, score, count = (np.array(column) for column in zip(*rows))
-    model.thresholds = find_thresholds(score, toxic, names, count)
+    texts.persist()
+    try:
+        texts.count()  # fill it before several jobs ask for it at once
+        with ThreadPoolExecutor(3) as pool:  # a few small tasks each, side by side
+            model, *others = pool.map(lambda half: fit(texts, half, passes), [None, 1, 0])
+        if all(other.output is not None for other in others):
+            model.thresholds = find_thresholds(*judged_texts(texts, others))
+    finally:
+        texts.unpersist()
     return model
 
 
+def judged_texts(texts: DataFrame, others: list[Model]) -> tuple[np.ndarray, ...]:
+    """Threshold reached, label, language and number of texts, each half scored by the model of the other."""
+    with shared(texts.sparkSession, others) as models:
+
+        def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            batches = list(batches)
+            for half, model in enumerate(models.value):
+                for texts, buckets, first in unpack_words(batches, half):
+                    if texts.num_rows:
+                        yield pa.RecordBatch.from_pydict({"lang": texts["lang"], "toxic": texts["toxic"], "score": model.judge(model.embed(buckets), first)})
+
+        reached = F.array_max(F.filter(F.array(*[F.lit(float(t)) for t in THRESHOLDS]), lambda t: t <= F.col("score")))
+        scored = texts.mapInArrow(judge, "lang string, toxic int, score double")
+        rows = scored.groupBy(F.coalesce(reached, F.lit(0.0)), "toxic", F.coalesce("lang", F.lit(""))).count().collect()
+    return tuple(np.array(column) for column in zip(*rows))
+
+
 def score_toxicity(
     docs: DataFrame, labels: DataFrame, *, id: str = "doc_id", text: str = "text", lang: str = "lang", learn_from: Column | None = None,
 ) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from samovar.llm import toxicity
-from samovar.llm.toxicity import FILTERS, GAP, SAME_ANSWER, STRONGEST, VIEWS, WIDTHS, Model, find_thresholds, places, score_toxicity
+from samovar.llm.toxicity import FILTERS, GAP, SAME_ANSWER, STRONGEST, VIEWS, WIDTHS, Model, find_thresholds, labelled_texts, places, score_toxicity, unpack_words
 
 
 def test_scores_equal_a_plain_convolution():
@@ -66,3 +66,18 @@ def test_thresholds_from_counted_texts():
     score, toxic, names = np.array([0.62, 0.55, 0.9]), np.array([1, 0, 1]), np.array(["en", "en", "fr"])
     each = np.repeat(np.arange(3), [30, 40, 5])
     assert find_thresholds(score, toxic, names, np.array([30, 40, 5])) == find_thresholds(score[each], toxic[each], names[each])
+
+
+def test_texts_reach_their_shards_in_one_shuffle(spark, monkeypatch):
+    """And all of their words stay, in every shard and half."""
+    monkeypatch.setattr(toxicity, "SHARD_TEXTS", 10)
+    texts = {i: f"word{chr(97 + i % 26)} and others {'' if i % 3 else 'ёж '}" * (i % 4) for i in range(40)}
+    docs = spark.createDataFrame([(i, t, None) for i, t in texts.items()], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    packed, _ = labelled_texts(docs, labels, F.lit(True), id="doc_id", text="text", lang="lang")
+    plan = packed._jdf.queryExecution().sparkPlan().toString() + packed._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id" not in plan and "shufflepartitionidpassthrough" in plan
+    batches = packed.toArrow().to_batches()
+    words = lambda buckets: buckets[(buckets >= 0).all(1) & (buckets < toxicity.NO_WORD).all(1)].tolist()
+    found = [words(buckets[a:b]) for half in (0, 1) for _, buckets, first in unpack_words(batches, half) for a, b in zip(first[:-1], first[1:])]
+    assert sorted(found) == sorted(words(places(pa.array([t]))[0]) for t in texts.values())
