@@ -40,3 +40,26 @@ def test_payments_before_their_orders(spark, data_root, scratch_dir):
         assert_matches_sql(rides.ride_costs(spark, ends[0]), base, SQL)
     with pytest.raises(ValueError, match="earlier batches"):
         rides.follow_rides(spark, *where, tariff, ends[0], f"{scratch_dir}/another")
+
+
+@pytest.mark.parametrize("begun_with", ["3", "2"])
+def test_join_keeps_the_state_format_it_began_with(spark, data_root, scratch_dir, begun_with):
+    """New streams have one store for both sides of the join; one of an older format goes on with its four."""
+    setting = "spark.sql.streaming.join.stateFormatVersion"
+    assert spark.conf.get(setting) == "3"
+    base = os.path.join(data_root, "odd")
+    payment, order, tariff = (read_table(spark, base, f"taxi_{name}") for name in ("payment", "order", "tariff"))
+    where = [f"{scratch_dir}/{name}" for name in ("payments", "orders")]
+    payment.where("id % 2 = 0").write.parquet(where[0])
+    order.where("id % 3 > 0").write.parquet(where[1])
+    spark.conf.set(setting, begun_with)
+    try:
+        rides.follow_rides(spark, *where, tariff, f"{scratch_dir}/tables", f"{scratch_dir}/checkpoint")
+    finally:
+        spark.conf.set(setting, "3")
+    payment.where("id % 2 <> 0 or id is null").write.mode("append").parquet(where[0])
+    order.where("id % 3 <= 0 or id is null").write.mode("append").parquet(where[1])
+    rides.follow_rides(spark, *where, tariff, f"{scratch_dir}/tables", f"{scratch_dir}/checkpoint")
+    assert_matches_sql(rides.ride_costs(spark, f"{scratch_dir}/tables"), base, SQL)
+    stores = {name for name in os.listdir(f"{scratch_dir}/checkpoint/priced/state/0/0") if name.startswith(("left-", "right-"))}
+    assert len(stores) == (0 if begun_with == "3" else 4)
