@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from samovar.plans import query_sql
-from samovar.sources.tables import read_table
+from samovar.sources.tables import SCHEMAS, read_table
 from samovar.streaming import rides
 from tests.oracle import assert_matches_sql
 
@@ -43,23 +43,28 @@ def test_payments_before_their_orders(spark, data_root, scratch_dir):
 
 
 @pytest.mark.parametrize("begun_with", ["3", "2"])
-def test_join_keeps_the_state_format_it_began_with(spark, data_root, scratch_dir, begun_with):
+def test_join_keeps_the_state_format_it_began_with(spark, scratch_dir, begun_with):
     """New streams have one store for both sides of the join; one of an older format goes on with its four."""
     setting = "spark.sql.streaming.join.stateFormatVersion"
     assert spark.conf.get(setting) == "3"
-    base = os.path.join(data_root, "odd")
-    payment, order, tariff = (read_table(spark, base, f"taxi_{name}") for name in ("payment", "order", "tariff"))
     where = [f"{scratch_dir}/{name}" for name in ("payments", "orders")]
-    payment.where("id % 2 = 0").write.parquet(where[0])
-    order.where("id % 3 > 0").write.parquet(where[1])
+    tariff = spark.createDataFrame([(1, 10), (2, 20)], "id long, price int")
+    payment, order = spark.range(100).select("id", F.col("id").alias("order_id"), F.lit(1.5).alias("actual_route_length")), spark.range(90).withColumn("tariff_id", F.col("id") % 2 + 1)
+    as_table = lambda df, name: df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS[name]])
+    payment, order = as_table(payment, "taxi_payment"), as_table(order, "taxi_order")
+
+    def arrive(rest: int) -> None:
+        payment.where(F.col("id") % 2 == rest).write.mode("append").parquet(where[0])
+        order.where((F.col("id") % 3 == 0) == bool(rest)).write.mode("append").parquet(where[1])
+        rides.follow_rides(spark, *where, tariff, f"{scratch_dir}/tables", f"{scratch_dir}/checkpoint")
+
     spark.conf.set(setting, begun_with)
     try:
-        rides.follow_rides(spark, *where, tariff, f"{scratch_dir}/tables", f"{scratch_dir}/checkpoint")
+        arrive(0)
     finally:
         spark.conf.set(setting, "3")
-    payment.where("id % 2 <> 0 or id is null").write.mode("append").parquet(where[0])
-    order.where("id % 3 <= 0 or id is null").write.mode("append").parquet(where[1])
-    rides.follow_rides(spark, *where, tariff, f"{scratch_dir}/tables", f"{scratch_dir}/checkpoint")
-    assert_matches_sql(rides.ride_costs(spark, f"{scratch_dir}/tables"), base, SQL)
+    arrive(1)
+    got = sorted((r.id, r.cost, r.reason) for r in rides.ride_costs(spark, f"{scratch_dir}/tables").collect())
+    assert got == [(i, 15 * (i % 2 + 1), None) if i < 90 else (i, None, "missing_order") for i in range(100)]
     stores = {name for name in os.listdir(f"{scratch_dir}/checkpoint/priced/state/0/0") if name.startswith(("left-", "right-"))}
     assert len(stores) == (0 if begun_with == "3" else 4)
