@@ -73,6 +73,16 @@ def test_nearest_rivals(spark, sf_tiny):
     assert got["dl1"].rival_id == "dl2" and got["same1"].distance_m == 0 and got["alone"].rival_id is None
 
 
+def test_venues_ask_only_cubes_that_could_hold_a_nearer_one(spark):
+    """In cubes 10 m wide, from a cube's middle and near one face, edge and corner."""
+    points = [(5.0, 5.0, 5.0, 4.0), (1.0, 5.0, 5.0, 2.0), (1.0, 9.0, 5.0, 2.0), (1.0, 1.0, 1.0, 2.0), (1.0, 1.0, 5.0, 1.2), (5.0, 5.0, 5.0, 10.0)]
+    start = -rivals.CORNER + 10 * 1000
+    places = spark.createDataFrame([(start + x, start + y, start + z, chord) for x, y, z, chord in points], "x double, y double, z double, chord double")
+    asked = [{(c.i - 1000, c.j - 1000, c.k - 1000) for c in r[0]} for r in places.select(rivals.nearer_cubes(10.0)).collect()]
+    assert asked[:3] == [set(), {(-1, 0, 0)}, {(-1, 0, 0), (0, 1, 0), (-1, 1, 0)}]
+    assert [len(a) for a in asked[3:]] == [7, 2, 26]
+
+
 def test_products_bought_together(spark, sf_small):
     items = receipts.items_job(spark, sf_small).cache()
     odd = spark.createDataFrame([("m", 1, None), ("m", 2, "x"), ("m", 3, "x"), ("m2", 1, None)], "message_id string, line_no int, name string")
