Fingerprints: word runs are hashed without a bytecode step per word (op8_simhash)

Symptom: Most CPU of near-duplicate search went into hashing each text's three-word runs in Python.
Evidence: Over 0.51 GB the fingerprint stage took 77 s of task time. Half of a fingerprint's time was hashing, a quarter finding where each run starts and ends.
Fix: Runs are joined straight from the list of words and hashed in one pass of built-in iterators, without arrays and lists of positions. Hashes are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 412 -> 396 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5615 -> 3674 s, shuffle 8.52 -> 8.52 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 38 -> 35 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 0.6 GB of input CPU 331 -> 351 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -10,6 +10,7 @@ only tiles of close counts meet.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +38,9 @@ def fingerprint(text: str | None, shingle: int) -> int:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return 0
-    joined = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
     take = min(shingle, len(words))
-    starts = [0, *(ends[: len(words) - take] + 1).tolist()]
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[a:b], SEED) for a, b in zip(starts, ends[take - 1 :].tolist())], "<u8")
+    shingles = map(b" ".join, zip(*(words[i:] for i in range(take))))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8", len(words) - take + 1)
     ones = np.zeros(64, np.int64)
     for part in range(0, len(hashes), 1 << 16):  # eight times the hashes' size at once
         ones += np.unpackbits(hashes[part : part + (1 << 16)].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, np.int64)
