Near-duplicates: tiles compare only fingerprints whose halves allow it (op8_simhash)

Symptom: Comparing tiles of fingerprints costs the square of their number, so it outgrows everything else on large tables.
Evidence: Over 0.51 GB the comparing stage took 21 s of task time; every fingerprint of a tile was compared with every one of the other, though most pairs already differ too much in the population counts of their halves.
Fix: The bound on population counts that picks the tiles is applied to both halves of the fingerprints too. What remains is compared exactly, as before; groups are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 412 -> 396 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5615 -> 3674 s, shuffle 8.52 -> 8.52 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 38 -> 35 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 0.6 GB of input CPU 331 -> 351 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -4,7 +4,8 @@ A fingerprint bit is set if more than half of a text's shingles have it set
 in their hash.  Texts whose fingerprints differ in few bits are linked.
 Two fingerprints whose numbers of set bits differ by more than that many
 can't be linked, so fingerprints are grouped by their population count and
-only tiles of close counts meet.
+only tiles of close counts meet.  Within two tiles the same holds for the
+halves of the fingerprints.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ SEED = 42
 # few rows at a time.
 TILE_ROWS = 16_384
 BLOCK_ROWS = 32
+HALF = np.uint64(0xFFFFFFFF)
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -57,13 +59,28 @@ def fingerprint_column(text, shingle: int):
     return compute(text)
 
 
+def may_be_close(left: np.ndarray, right: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of fingerprints of two tiles to compare, all of the first with all of the second.
+
+    Each half of two fingerprints differs in at least as many bits as its
+    population counts do; pairs for which that is too many are left out.
+    """
+    halves = [np.stack([np.bitwise_count(x & HALF), np.bitwise_count(x >> 32)]).astype(np.int8) for x in (left, right)]
+    for low, high in sorted(set(zip(*halves[0].tolist()))):
+        apart = abs(halves[1][0] - low) + abs(halves[1][1] - high)
+        yield np.flatnonzero((halves[0][0] == low) & (halves[0][1] == high)), np.flatnonzero(apart <= distance)
+
+
 def close_pairs(left: np.ndarray, right: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of all fingerprints of two tiles that differ in at most ``distance`` bits."""
-    for at in range(0, len(left), BLOCK_ROWS):
-        near = np.bitwise_count(left[at : at + BLOCK_ROWS, None] ^ right[None, :]) <= distance
-        if near.any():
-            i, j = np.nonzero(near)
-            yield i + at, j
+    for rows, others in may_be_close(left, right, distance):
+        facing = right[others]
+        for at in range(0, len(rows), BLOCK_ROWS):
+            block = rows[at : at + BLOCK_ROWS]
+            near = np.bitwise_count(left[block, None] ^ facing) <= distance
+            if near.any():
+                i, j = np.nonzero(near)
+                yield block[i], others[j]
 
 
 def _compare(distance: int):

@@ -19,7 +19,7 @@ from samovar.llm.language import identify_language, labelled_samples, learn_lang
 from samovar.llm.mixing import in_mix_order, mix_sources
 from samovar.llm.packing import END_OF_TEXT, default_tokenizer, pack_block, pack_documents
 from samovar.llm.selection import cross_entropy_difference, half_of
-from samovar.llm.simhash import close_links, fingerprint, simhash_groups
+from samovar.llm.simhash import close_links, close_pairs, fingerprint, may_be_close, simhash_groups
 from samovar.llm.substrings import remove_repeats
 from samovar.llm.tokens import word_encoder
 from samovar.llm.toxicity import score_toxicity
@@ -76,6 +76,21 @@ def test_close_fingerprints_are_grouped(docs, texts):
     assert Counter(map(tuple, got.collect())) == want
 
 
+@pytest.mark.parametrize("distance", [0, 3, 64])
+def test_tiles_compare_only_what_can_be_close(distance):
+    rng = np.random.default_rng(8)
+    left = np.append(rng.integers(0, 1 << 64, 300, np.uint64), [np.uint64(0), np.uint64((1 << 64) - 1)])
+    right = np.append(left[100:] ^ (np.uint64(1) << rng.integers(0, 64, 202).astype(np.uint64)), left[:150])
+    bits = [[(a ^ b).bit_count() for b in right.tolist()] for a in left.tolist()]
+    positions = lambda pairs: sorted((a, b) for i, j in pairs for a, b in np.broadcast(i, j))
+    assert positions(close_pairs(left, right, distance)) == [(a, b) for a, row in enumerate(bits) for b, n in enumerate(row) if n <= distance]
+    low, high = (lambda n: (n & 0xFFFFFFFF).bit_count()), (lambda n: (n >> 32).bit_count())
+    apart = lambda a, b: abs(low(a) - low(b)) + abs(high(a) - high(b))
+    compared = positions((i[:, None], j) for i, j in may_be_close(left, right, distance))
+    assert compared == [(a, b) for a, x in enumerate(left.tolist()) for b, y in enumerate(right.tolist()) if apart(x, y) <= distance]
+    assert [*close_pairs(left[:0], right, distance)] == [*close_pairs(left, right[:0], distance)] == []
+
+
 def test_one_near_copy_stays_where_ids_repeat(spark):
     words = [f"w{i * i % 977}" for i in range(600)]
     apart = lambda other: (fingerprint(" ".join(words), 3) ^ fingerprint(" ".join(other), 3)).bit_count()
