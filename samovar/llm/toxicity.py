Toxicity: texts without a label are dropped before the shuffle (op4_toxicity)

Symptom: Training shuffles nearly as much as the documents hold.
Evidence: Over 0.51 GB 451 MB were shuffled, 378 MB of it texts on their way to their shards. 60% of all documents have no label, so the join with the labels threw them away afterwards.
Fix: The ids of usable labels set bits of a map of fixed size (8 MB), which is broadcast; a text whose bit isn't set is not shuffled. The join still decides, so the same texts are learned from. The map serves fewer texts as labels grow: with 4 million labels 6% of the unlabelled texts still travel, with 46 million half of them.
Effect: at 0.6 GB of input CPU 623 -> 633 s, shuffle 0.53 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 3.86 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 4152 -> 4130 s, shuffle 5.30 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 38.85 -> 38.86 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 203 -> 169 MB; with hot keys, at 0.6 GB of input CPU 408 -> 400 s, shuffle 0.19 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samovar.llm.words import bounded_slices, eight_bytes, mix, split_words, word_hashes
+from samovar.operators.joins import possible_matches
 
 # Everything but lower-case letters and the bytes of non-ASCII characters parts words.
 NOT_LETTERS = ~np.isin(np.arange(256), [*range(ord("a"), ord("z") + 1), *range(128, 256)])
@@ -311,16 +312,17 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, learn_from: Column, *, id
 
     Each partition holds one shard, in an order of its own, so that the files'
     layout doesn't change what is learned.  Equal texts are in the same half.
-    Texts are shuffled once: labels come to the shards as the texts do.
+    Texts are shuffled once, and few without a label: labels come to the shards as the texts do.
     """
-    known = labels.where(learn_from & F.col("toxic").isin(0, 1) & F.col(id).isNotNull()).groupBy(F.col(id).alias("of")).agg(F.max("toxic").cast("int").alias("toxic"))
+    usable = labels.where(learn_from & F.col("toxic").isin(0, 1) & F.col(id).isNotNull())
+    known = usable.groupBy(F.col(id).alias("of")).agg(F.max("toxic").cast("int").alias("toxic"))
     texts = docs.where(F.col(text).isNotNull() & F.col(id).isNotNull()).select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     sizes = texts.select("id", F.length("text").alias("chars")).join(known, F.col("id") == F.col("of"))
     number, chars = sizes.agg(F.count("*"), F.coalesce(F.sum("chars"), F.lit(0))).first()
     shards = max(1, -(-number // SHARD_TEXTS), -(-chars // SHARD_CHARS))
     passes = max(1, round(min(LEAST_TEXTS / max(1, number), LEAST_CHARS / max(1, chars)) / ROUNDS))
     shard = lambda column: F.pmod(F.xxhash64(F.col(column).cast("string")), F.lit(shards)).cast("int")
-    texts = texts.withColumn("shard", shard("id")).repartitionById(shards, F.col("shard"))
+    texts = possible_matches(texts, usable.select(F.col(id).alias("id")), "id").withColumn("shard", shard("id")).repartitionById(shards, F.col("shard"))
     known = known.withColumn("in", shard("of")).repartitionById(shards, F.col("in"))
     dealt = texts.join(known, (F.col("shard") == F.col("in")) & (F.col("id") == F.col("of")))
     dealt = dealt.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int")).sortWithinPartitions(F.xxhash64(F.col("id").cast("string"), "text"), "id", "text", "lang")

@@ -81,3 +81,13 @@ def test_texts_reach_their_shards_in_one_shuffle(spark, monkeypatch):
     words = lambda buckets: buckets[(buckets >= 0).all(1) & (buckets < toxicity.NO_WORD).all(1)].tolist()
     found = [words(buckets[a:b]) for half in (0, 1) for _, buckets, first in unpack_words(batches, half) for a, b in zip(first[:-1], first[1:])]
     assert sorted(found) == sorted(words(places(pa.array([t]))[0]) for t in texts.values())
+
+
+def test_texts_without_a_label_are_dropped_before_the_shuffle(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"), F.lit("en").alias("lang")).repartition(3)
+    labels = spark.range(0, 3000, 10).select(F.col("id").alias("doc_id"), F.lit(1).alias("toxic"))
+    packed, _ = labelled_texts(docs, labels, F.lit(True), id="doc_id", text="text", lang="lang")
+    plan = packed._jdf.queryExecution().optimizedPlan().toString()
+    dealt = plan[plan.index("RepartitionByExpression [direct_shuffle_partition_id(shard") :]
+    assert dealt.index("bitmap_construct_agg") < dealt.index("direct_shuffle_partition_id(in")
+    assert sum(texts.num_rows for half in (0, 1) for texts, *_ in unpack_words(packed.toArrow().to_batches(), half)) == 300

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from samovar.functions.geo import make_point, utm_projection
 from samovar.functions.text import canonicalize, clean_district
 from samovar.operators import changes, quality, stats
+from samovar.operators.joins import possible_matches
 from samovar.plans import fleet
 
 
@@ -245,3 +246,17 @@ def test_create_table_keeps_an_existing_one(spark, scratch_dir):
         create_table(spark, "tariff_copy", SCHEMAS["taxi_tariff"], f"{scratch_dir}/tariff")
     assert spark.table("tariff_copy").columns == SCHEMAS["taxi_tariff"].names
     assert spark.table("tariff_copy").isEmpty()
+
+
+def test_possible_matches_keep_every_match(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") % 100 != 7, F.col("id") - 500).alias("id"), F.lit("wide").alias("_map"))
+    rows = rows.union(rows.where("id < 0"))  # repeated ids stay repeated
+    keys = spark.range(-600, 3000, 3).select("id", F.lit(1).alias("toxic"))
+    keys = keys.union(keys).union(spark.createDataFrame([(None, 1)], "id long, toxic int"))
+    kept = possible_matches(rows, keys, "id")
+    assert kept.columns == rows.columns
+    matched = lambda some: some.join(keys.select("id").distinct(), "id").groupBy("id", "_map").count()
+    assert sorted(matched(kept).collect()) == sorted(matched(rows).collect())
+    assert kept.where("id IS NOT NULL").count() < matched(rows).agg(F.sum("count")).first()[0] + 50
+    assert possible_matches(rows, keys.limit(0), "id").count() == 0
+    assert possible_matches(rows, keys.select(F.col("id").cast("string")), "id").count() == rows.count()
